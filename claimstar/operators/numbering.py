@@ -6,15 +6,17 @@ and ``monotonically_increasing_id`` leaves gaps. :func:`number_rows` instead
 1. expands rows that stand for several identical copies (a ``copies`` column),
    spreading copies of one row over many tasks when there are many of them;
 2. range-partitions on the full order (plus a copy index, so even a large group
-   of identical rows is split), sorts each partition and checkpoints the result,
-   so partition contents and order are fixed from then on;
-3. counts rows per partition, turns the counts into offsets (a table with one
-   row per partition, small enough to broadcast by construction) and adds each
-   row's position inside its partition.
-
+   of identical rows is split), sorts each partition, and writes every row with
+   its partition number and its position inside the partition to a scratch
+   table in the session's checkpoint folder;
+3. reads that table back, counts rows per partition, turns the counts into
+   offsets (one row per partition, small enough to broadcast by construction)
+   and adds each row's offset to its position.
+
+Positions are written as data, so they cannot shift between jobs, whatever
+file splits the table is read back with and whichever executors are lost.
 Identical rows are interchangeable, so which copy gets which number does not
-change the result. The checkpoint lives in the session's checkpoint folder, so
-a lost executor cannot shift numbers between jobs.
+change the result.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.sources.locations import ensure_checkpoint_dir
+from claimstar.sources.locations import scratch_path
 
 # Copies of one row that a single task emits before the rest are spread out.
 CHUNK_ROWS = 1 << 16
@@ -84,10 +86,9 @@ def number_rows(
     with a count (aggregated before the shuffle). With ``copies``, each input row
     stands for that many identical rows, and the output holds every copy. The
     numbering does not depend on input order or partitioning. Runs the jobs up to
-    the checkpoint when called; the returned DataFrame reads the checkpoint.
+    the scratch table when called; the returned DataFrame reads that table.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if copies is None:
         weighted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
@@ -101,23 +102,25 @@ def number_rows(
     order = list(order_by) + [c for c in cols if c not in order_by]
     keys = [F.col(c).asc_nulls_last() for c in order] + [F.col(_COPY).asc()]
 
+    placed_path = scratch_path(spark, "row-numbers")
     weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = expand_copies(weighted, copies, index=_COPY, chunk_rows=chunk_rows, partitions=parts)
-        ranged = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+        ranged = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        part = F.spark_partition_id()
+        placed = ranged.select(
+            *cols,
+            part.alias(_PART),
+            (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_ROW_IN_PART),
+        )
+        placed.write.parquet(placed_path)
     finally:
         weighted.unpersist()
 
-    sizes = ranged.groupBy(F.spark_partition_id().alias(_PART)).agg(F.count(F.lit(1)).alias(_SIZE))
+    placed = spark.read.parquet(placed_path)
+    sizes = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select(_PART, (F.sum(_SIZE).over(running) - F.col(_SIZE)).alias(_OFFSET))
-
-    part = F.spark_partition_id()
-    placed = ranged.select(
-        "*",
-        part.alias(_PART),
-        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_ROW_IN_PART),
-    )
     numbered = placed.join(F.broadcast(offsets), _PART)
     ident = (F.col(_OFFSET) + F.col(_ROW_IN_PART) + F.lit(1)).cast("long").alias(name)
     return numbered.select(ident, *cols)

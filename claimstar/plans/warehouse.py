@@ -45,7 +45,7 @@ class WarehouseBuild:
 def stage_sources(store: TableStore, sources: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, int]]:
     """Snapshot each source for this run: lower-case columns, required columns checked, all rows kept."""
     checked = {name: source(sources[name], name) for name in SOURCE_TABLES}
-    return {name: store.stage(df, name) for name, df in checked.items()}
+    return store.stage_all(checked)
 
 
 def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], target: str) -> WarehouseBuild:
@@ -54,7 +54,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     try:
         staged = {name: snap for name, (snap, _) in stage_sources(store, sources).items()}
         dims = build_dimensions(staged[CLAIMS], staged[REMITTANCES], staged[FACILITIES])
-        versions = {name: store.write(dims[name], name, commit=False) for name in DIMENSION_NAMES}
+        versions = store.write_all({name: dims[name] for name in DIMENSION_NAMES})
         stored = {name: spark.read.parquet(v.path) for name, v in versions.items()}
         weighted = weighted_fact_rows(
             staged[CLAIMS],
@@ -93,7 +93,8 @@ def publish_dashboard(spark: SparkSession, target: str, year: int = 2022) -> Dat
     star = read_star(spark, target)
     store = TableStore(spark, target)
     params = {"units_by_quarter": {"year": year}, "top_payers_by_claims": {"k": 5}, "top_payers_by_paid": {"k": 10}}
-    written = [store.write(report(star, **params.get(name, {})), name, commit=False) for name, report in DASHBOARD.items()]
+    frames = {name: report(star, **params.get(name, {})) for name, report in DASHBOARD.items()}
+    written = list(store.write_all(frames).values())
     store.commit(written)
     return spark.createDataFrame([(v.name, v.row_count) for v in written], "report string, row_count bigint")
 
@@ -102,10 +103,11 @@ def snapshot_sources(spark: SparkSession, sources: Mapping[str, DataFrame], targ
     """Store a committed snapshot ``<source>_staging`` of each source; one row per source with its rows."""
     store = TableStore(spark, target)
     checked = {name: source(sources[name], name) for name in SOURCE_TABLES}
-    written = {name: store.write(df, f"{name}_staging", commit=False) for name, df in checked.items()}
+    written = store.write_all({f"{name}_staging": df for name, df in checked.items()})
     store.commit(list(written.values()))
     return spark.createDataFrame(
-        [(name, v.row_count) for name, v in written.items()], "source_table string, row_count bigint"
+        [(name.removesuffix("_staging"), v.row_count) for name, v in written.items()],
+        "source_table string, row_count bigint",
     )
 
 

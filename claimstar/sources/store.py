@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -66,6 +68,14 @@ class TableStore:
             self.commit([written])
         return written
 
+    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, TableVersion]:
+        """Write several tables as uncommitted versions, submitting the jobs concurrently.
+
+        Independent writes of small tables leave most of the cluster idle when
+        run one after another; submitted together they share it.
+        """
+        return _concurrently({name: (lambda df=df, name=name: self.write(df, name, commit=False)) for name, df in frames.items()})
+
     def commit(self, versions: list[TableVersion]) -> None:
         """Make all ``versions`` current at once with a single commit record."""
         stamp = time.time_ns()
@@ -106,6 +116,10 @@ class TableStore:
         self._made.add(f"{self.root}/_staging/{self.run_id}")
         return self.spark.read.parquet(path), rows
 
+    def stage_all(self, frames: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, int]]:
+        """Snapshot several sources for this run, concurrently."""
+        return _concurrently({name: (lambda df=df, name=name: self.stage(df, name)) for name, df in frames.items()})
+
     def drop_staging(self) -> None:
         """Remove this run's staging snapshots, and nothing else."""
         for path in sorted(self._made):
@@ -113,6 +127,15 @@ class TableStore:
         self._made.clear()
 
 
+def _concurrently(tasks: Mapping[str, object]) -> dict:
+    """Run the zero-argument callables in driver threads, each submitting its own Spark jobs."""
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _delete_folder(spark: SparkSession, path: str) -> None:
     sc = spark.sparkContext
     hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
