@@ -46,7 +46,9 @@ def remittance_totals(remittances: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(target: str):
+def batch_writer(target: str):
+    """The ``foreachBatch`` sink: append a batch's changed claims, then its marker."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("attempt", F.lit(attempt))
@@ -81,7 +83,7 @@ def start_remittance_totals(
         remittance_totals(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{target}/_checkpoint")
-        .foreachBatch(_batch_writer(target))
+        .foreachBatch(batch_writer(target))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
