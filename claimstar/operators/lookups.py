@@ -17,13 +17,29 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, on: str, dim_key: str, alias: str, default) -> DataFrame:
+# Rows a lookup side may have to be broadcast to every executor (a key and one or two values each).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when the side's row count is known and at most ``max_rows``.
+
+    With an unknown count the choice stays with Spark: its planner broadcasts
+    by estimated size, and adaptive execution by measured size, and otherwise
+    sort-merge joins.
+    """
+    return F.broadcast(df) if rows is not None and rows <= max_rows else df
+
+
+def lookup_key(
+    df: DataFrame, dim: DataFrame, on: str, dim_key: str, alias: str, default, *, dim_rows: int | None = None
+) -> DataFrame:
     """Add ``alias``: the dimension key that ``df[on]`` matches, else ``default``.
 
     The dimension must be unique on ``dim_key``; use :func:`match_counts` for a
     dimension that is not. A NULL ``on`` never matches.
     """
-    keys = dim.select(F.col(dim_key).alias(f"_match_{alias}"))
+    keys = broadcast_if_small(dim.select(F.col(dim_key).alias(f"_match_{alias}")), dim_rows)
     joined = df.join(keys, df[on] == keys[f"_match_{alias}"], "left")
     return joined.withColumn(alias, F.coalesce(F.col(f"_match_{alias}"), F.lit(default))).drop(f"_match_{alias}")
 

@@ -65,6 +65,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
             stored["dim_patient"],
             stored["dim_payer"],
             stored["dim_date"],
+            dimension_rows={name: v.row_count for name, v in versions.items()},
         )
         versions["fact_claims"] = store.write(number_fact(weighted), "fact_claims", commit=False)
         star = Star(**{name: spark.read.parquet(versions[name].path) for name in STAR_TABLES})
