@@ -304,3 +304,11 @@ def billed_paid_adjusted_by_payer(spark: SparkSession, source_dir: str) -> DataF
 
 def report_totals_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_totals_gap(_star(spark, source_dir))
+
+
+def paid_adjusted_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.paid_adjusted_by_region(_star(spark, source_dir))
+
+
+def claims_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.claims_by_month(_star(spark, source_dir))

@@ -145,6 +145,49 @@ def report_totals_gap(star: Star) -> DataFrame:
     ).select("fact_total_paid", "report_total_paid", "fact_total_charges", "report_total_charges")
 
 
+def paid_adjusted_by_region(star: Star) -> DataFrame:
+    """Billed, paid and adjusted amounts per facility region, joined as the charges report joins.
+
+    ``paid_share`` is paid over billed, NULL when nothing was billed. The region
+    'unknown' is left out; a provider with several facility rows counts once per row.
+    """
+    fact = star.fact_claims
+    per_facility = fact.groupBy("facility_id").agg(
+        _rows(fact).alias("_rows"),
+        _weighted_sum(fact, "totalcharges").alias("_charges"),
+        _weighted_sum(fact, "total_paid_amount").alias("_paid"),
+        _weighted_sum(fact, "total_adjustment_amount").alias("_adjusted"),
+    )
+    regions = star.dim_facility.where(F.col("region") != "unknown").select("dim_facility_id", "region")
+    joined = per_facility.join(regions, per_facility["facility_id"] == regions["dim_facility_id"])
+    out = joined.groupBy("region").agg(
+        F.sum("_rows").cast("long").alias("num_claims"),
+        F.sum("_charges").cast("decimal(28,2)").alias("total_charges"),
+        F.sum("_paid").cast("decimal(38,2)").alias("total_paid"),
+        F.sum("_adjusted").cast("decimal(38,2)").alias("total_adjusted"),
+    )
+    share = F.when(F.col("total_charges") != 0, F.col("total_paid").cast("double") / F.col("total_charges").cast("double"))
+    return out.withColumn("paid_share", share).orderBy(F.desc_nulls_first("total_charges"), "region")
+
+
+def claims_by_month(star: Star) -> DataFrame:
+    """Fact rows, billed charges and units per billing year and month; rows without a date are left out."""
+    fact = star.fact_claims
+    per_date = fact.groupBy("date_id").agg(
+        _rows(fact).alias("_rows"),
+        _weighted_sum(fact, "totalcharges").alias("_charges"),
+        _weighted_sum(fact, "total_units").alias("_units"),
+    )
+    dates = star.dim_date.select("dim_date_id", "year", "month")
+    joined = per_date.join(dates, per_date["date_id"] == dates["dim_date_id"])
+    out = joined.groupBy("year", "month").agg(
+        F.sum("_rows").cast("long").alias("num_claims"),
+        F.sum("_charges").cast("decimal(28,2)").alias("total_charges"),
+        F.sum("_units").cast("decimal(38,0)").alias("total_units"),
+    )
+    return out.orderBy("year", "month")
+
+
 DASHBOARD = {
     "charges_by_region": charges_by_region,
     "claims_by_admission_type": claims_by_admission_type,
@@ -233,6 +276,26 @@ BILLED_PAID_ADJUSTED_BY_PAYER_SQL = STAR_SQL + _BILLED_PAID_ADJUSTED_BY_PAYER
 PAID_VS_CHARGED_SQL = STAR_SQL + _PAID_VS_CHARGED
 REPORT_TOTALS_GAP_SQL = STAR_SQL + _REPORT_TOTALS_GAP
 
+PAID_ADJUSTED_BY_REGION_SQL = STAR_SQL + """
+SELECT f.region, COUNT(*) AS num_claims,
+       CAST(SUM(c.totalcharges) AS DECIMAL(28,2)) AS total_charges,
+       CAST(SUM(c.total_paid_amount) AS DECIMAL(38,2)) AS total_paid,
+       CAST(SUM(c.total_adjustment_amount) AS DECIMAL(38,2)) AS total_adjusted,
+       CASE WHEN SUM(c.totalcharges) <> 0
+            THEN CAST(SUM(c.total_paid_amount) AS DOUBLE) / CAST(SUM(c.totalcharges) AS DOUBLE) END AS paid_share
+FROM fact_claims c JOIN dim_facility f ON f.dim_facility_id = c.facility_id
+WHERE f.region <> 'unknown'
+GROUP BY f.region
+"""
+
+CLAIMS_BY_MONTH_SQL = STAR_SQL + """
+SELECT CAST(d.year AS INTEGER) AS year, CAST(d.month AS INTEGER) AS month, COUNT(*) AS num_claims,
+       CAST(SUM(f.totalcharges) AS DECIMAL(28,2)) AS total_charges,
+       CAST(SUM(f.total_units) AS DECIMAL(38,0)) AS total_units
+FROM fact_claims f JOIN dim_date d ON f.date_id = d.dim_date_id
+GROUP BY d.year, d.month
+"""
+
 # Rows of each dashboard report, as publishing stores them.
 PUBLISH_DASHBOARD_SQL = STAR_SQL + " UNION ALL ".join(
     f"SELECT '{name}' AS report, (SELECT COUNT(*) FROM ({body}) AS r) AS row_count"

@@ -8,6 +8,11 @@ from claimstar import jobs
 
 # Output columns of each job, as Spark SQL type strings.
 SCHEMAS = {
+    "claims_by_month": "year int, month int, num_claims bigint, total_charges decimal(28,2), total_units decimal(38,0)",
+    "paid_adjusted_by_region": (
+        "region string, num_claims bigint, total_charges decimal(28,2), total_paid decimal(38,2), "
+        "total_adjusted decimal(38,2), paid_share double"
+    ),
     "approx_reconcile_claim_counts": "approx_staging_claims double, fact_rows bigint",
     "billed_paid_adjusted_by_payer": (
         "payer_name string, num_claims bigint, total_charges decimal(28,2), "
