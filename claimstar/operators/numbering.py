@@ -85,8 +85,10 @@ def number_rows(
     Without ``copies``, identical input rows are first collapsed into one row
     with a count (aggregated before the shuffle). With ``copies``, each input row
     stands for that many identical rows, and the output holds every copy. The
-    numbering does not depend on input order or partitioning. Runs the jobs up to
-    the scratch table when called; the returned DataFrame reads that table.
+    numbering does not depend on input order or partitioning. Without
+    ``partitions``, adaptive execution sizes the range partitions from the data.
+    Runs the jobs up to the scratch table when called; the returned DataFrame
+    reads that table.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -106,7 +108,8 @@ def number_rows(
     weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = expand_copies(weighted, copies, index=_COPY, chunk_rows=chunk_rows, partitions=parts)
-        ranged = rows.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        ranged = (rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys))
+        ranged = ranged.sortWithinPartitions(*keys)
         part = F.spark_partition_id()
         placed = ranged.select(
             *cols,
