@@ -1,5 +1,10 @@
 """Streaming jobs: remittance totals per claim kept current as remittances arrive."""
 
-from claimstar.streaming.remittances import current_remittance_totals, remittance_totals, start_remittance_totals
+from claimstar.streaming.remittances import (
+    compact_remittance_totals,
+    current_remittance_totals,
+    remittance_totals,
+    start_remittance_totals,
+)
 
-__all__ = ["current_remittance_totals", "remittance_totals", "start_remittance_totals"]
+__all__ = ["compact_remittance_totals", "current_remittance_totals", "remittance_totals", "start_remittance_totals"]

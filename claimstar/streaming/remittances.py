@@ -13,12 +13,17 @@ A batch that is replayed after a restart is written again under a new attempt;
 readers take exactly one committed attempt per batch and, per claim, the row of
 the newest batch. So a stop and restart neither loses nor double-counts rows,
 and nothing that was written is ever deleted or rewritten.
+
+:func:`compact_remittance_totals` writes the current totals as a base snapshot
+covering every committed batch so far; readers then start from the newest base
+and apply only later batches, so read cost stays bounded as batches pile up.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +33,11 @@ from claimstar.operators import latest_per_key
 from claimstar.plans.rollups import latest_payer_order
 
 MARKER_SCHEMA = "batch_id bigint, attempt string"
+BASE_SCHEMA = "batch_id bigint, path string"
+RESULT_SCHEMA = (
+    "claimid bigint, eobpayerid string, total_paid_amount decimal(28,2), total_adjustment_amount decimal(28,2)"
+)
+RESULT_COLUMNS = ("claimid", "eobpayerid", "total_paid_amount", "total_adjustment_amount")
 
 
 def remittance_totals(remittances: DataFrame) -> DataFrame:
@@ -89,20 +99,52 @@ def start_remittance_totals(
     return writer.start()
 
 
-def current_remittance_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Per claim, the totals of the newest committed batch that changed it."""
+def _read_or_none(read):
     try:
-        markers = spark.read.schema(MARKER_SCHEMA).json(f"{target}/_batches/*")
-        changes = spark.read.parquet(f"{target}/changes")
-    except Exception as err:
+        return read()
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame(
-                [],
-                "claimid bigint, eobpayerid string, total_paid_amount decimal(28,2), "
-                "total_adjustment_amount decimal(28,2)",
-            )
+            return None
         raise
-    chosen = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    committed = changes.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
-    current = latest_per_key(committed, ["claimid"], [F.desc("batch_id")])
-    return current.select("claimid", "eobpayerid", "total_paid_amount", "total_adjustment_amount")
+
+
+def _newest_base(spark: SparkSession, target: str):
+    bases = _read_or_none(lambda: spark.read.schema(BASE_SCHEMA).json(f"{target}/_bases/*"))
+    if bases is None:
+        return None
+    return bases.orderBy(F.desc("batch_id"), F.asc("path")).first()
+
+
+def current_remittance_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Per claim, the totals of the newest committed batch that changed it (or of the newest base)."""
+    base = _newest_base(spark, target)
+    markers = _read_or_none(lambda: spark.read.schema(MARKER_SCHEMA).json(f"{target}/_batches/*"))
+    parts = []
+    if base is not None:
+        parts.append(spark.read.parquet(base.path).withColumn("batch_id", F.lit(base.batch_id).cast("long")))
+    if markers is not None:
+        changes = spark.read.parquet(f"{target}/changes")
+        if base is not None:
+            markers = markers.where(F.col("batch_id") > base.batch_id)
+        chosen = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        committed = changes.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+        parts.append(committed.select(*RESULT_COLUMNS, "batch_id"))
+    if not parts:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    current = latest_per_key(rows, ["claimid"], [F.desc("batch_id")])
+    return current.select(*RESULT_COLUMNS)
+
+
+def compact_remittance_totals(spark: SparkSession, target: str) -> int | None:
+    """Write the current totals as a base covering every committed batch; returns that batch id."""
+    markers = _read_or_none(lambda: spark.read.schema(MARKER_SCHEMA).json(f"{target}/_batches/*"))
+    if markers is None:
+        return None
+    upto = markers.agg(F.max("batch_id")).first()[0]
+    current = current_remittance_totals(spark, target)
+    stamp = f"{upto:012d}-{uuid.uuid4().hex}"
+    path = f"{target}/bases/{stamp}"
+    current.write.parquet(path)
+    spark.createDataFrame([(upto, path)], BASE_SCHEMA).coalesce(1).write.json(f"{target}/_bases/{stamp}")
+    return upto
