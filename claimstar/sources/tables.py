@@ -101,3 +101,29 @@ def describe_sources(spark: SparkSession, sources: Mapping[str, DataFrame]) -> D
     ]
     schema = "source_table string, ordinal int, column_name string, data_type string"
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------
+
+# Columns of the four sources from DuckDB's catalog, with type names spelled as Spark SQL spells them.
+DESCRIBE_SOURCES_SQL = """
+SELECT lower(table_name) AS source_table,
+       CAST(ordinal_position AS INTEGER) AS ordinal,
+       lower(column_name) AS column_name,
+       CASE data_type
+         WHEN 'BIGINT' THEN 'bigint'
+         WHEN 'INTEGER' THEN 'int'
+         WHEN 'SMALLINT' THEN 'smallint'
+         WHEN 'TINYINT' THEN 'tinyint'
+         WHEN 'VARCHAR' THEN 'string'
+         WHEN 'DATE' THEN 'date'
+         WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+         WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+         WHEN 'DOUBLE' THEN 'double'
+         WHEN 'FLOAT' THEN 'float'
+         WHEN 'BOOLEAN' THEN 'boolean'
+         ELSE lower(replace(data_type, ' ', ''))
+       END AS data_type
+FROM information_schema.columns
+WHERE lower(table_name) IN ('claimdetail', 'claimchargedetail', 'eobdetail', 'facilitydetail')
+"""
