@@ -79,6 +79,7 @@ def number_rows(
     copies: str | None = None,
     partitions: int | None = None,
     chunk_rows: int = CHUNK_ROWS,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Number rows 1..N without gaps, ascending by ``order_by`` then every other column, NULL last.
 
@@ -88,7 +89,8 @@ def number_rows(
     numbering does not depend on input order or partitioning. Without
     ``partitions``, adaptive execution sizes the range partitions from the data.
     Runs the jobs up to the scratch table when called; the returned DataFrame
-    reads that table.
+    reads that table, written to ``scratch`` (a new folder) or, by default, to a
+    new folder in the session's checkpoint folder.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -104,7 +106,7 @@ def number_rows(
     order = list(order_by) + [c for c in cols if c not in order_by]
     keys = [F.col(c).asc_nulls_last() for c in order] + [F.col(_COPY).asc()]
 
-    placed_path = scratch_path(spark, "row-numbers")
+    placed_path = scratch or scratch_path(spark, "row-numbers")
     weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = expand_copies(weighted, copies, index=_COPY, chunk_rows=chunk_rows, partitions=parts)

@@ -67,7 +67,8 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
             stored["dim_date"],
             dimension_rows={name: v.row_count for name, v in versions.items()},
         )
-        versions["fact_claims"] = store.write(number_fact(weighted), "fact_claims", commit=False)
+        numbered = number_fact(weighted, scratch=store.staging_path("fact_numbering"))
+        versions["fact_claims"] = store.write(numbered, "fact_claims", commit=False)
         star = Star(**{name: spark.read.parquet(versions[name].path) for name in STAR_TABLES})
         checks = validate_star(star, staged[CLAIMS]).collect()
     finally:

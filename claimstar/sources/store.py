@@ -109,11 +109,15 @@ class TableStore:
         return self.spark.read.parquet(versions[name].path)
 
     # staging -----------------------------------------------------------
+    def staging_path(self, name: str) -> str:
+        """A folder for this run's intermediate data, removed with its staging snapshots."""
+        self._made.add(f"{self.root}/_staging/{self.run_id}")
+        return f"{self.root}/_staging/{self.run_id}/{name}"
+
     def stage(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
         """Snapshot ``df`` for this run only; returns the snapshot and its row count."""
-        path = f"{self.root}/_staging/{self.run_id}/{name}"
+        path = self.staging_path(name)
         rows = write_counted(df, path)
-        self._made.add(f"{self.root}/_staging/{self.run_id}")
         return self.spark.read.parquet(path), rows
 
     def stage_all(self, frames: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, int]]:
