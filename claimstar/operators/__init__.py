@@ -4,7 +4,6 @@ from claimstar.operators.lookups import BROADCAST_MAX_ROWS, broadcast_if_small,
 from claimstar.operators.numbering import COPIES, expand_copies, number_rows
 from claimstar.operators.profiling import (
     duplicate_keys,
-    metrics_long,
     null_counts,
     one_row,
     row_and_distinct_counts,
@@ -22,7 +21,6 @@ __all__ = [
     "latest_per_key",
     "lookup_key",
     "match_counts",
-    "metrics_long",
     "null_counts",
     "number_rows",
     "one_row",

@@ -69,12 +69,6 @@ def one_row(*frames: DataFrame) -> DataFrame:
     return union.agg(*[F.max(c).alias(c) for c in names])
 
 
-def metrics_long(wide: DataFrame, check: str, metrics: Sequence[str]) -> DataFrame:
-    """Unpivot a one-row frame of counts into rows of ``check``, ``metric``, ``value``."""
-    pairs = ", ".join(f"'{m}', cast(`{m}` as bigint)" for m in metrics)
-    return wide.selectExpr(f"'{check}' as `check`", f"stack({len(metrics)}, {pairs}) as (metric, value)")
-
-
 def zero_if_null(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(0)).cast("long")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions import count_where
-from claimstar.operators import COPIES, duplicate_keys, metrics_long, one_row, zero_if_null
+from claimstar.operators import COPIES, duplicate_keys, one_row, zero_if_null
 from claimstar.plans.fact import DIMENSION_NAMES, STAR_SQL, Star
 
 DIMENSION_KEYS = {
@@ -89,27 +89,45 @@ def missing_billed_date_count(claims: DataFrame) -> DataFrame:
 def validate_star(star: Star, claims: DataFrame) -> DataFrame:
     """All checks as rows of ``check``, ``metric``, ``value``; counts over no rows are 0.
 
-    One Spark job: the check aggregates are unioned, not run one by one.
+    One Spark job, and one pass over each table: every fact metric comes from a
+    single aggregate over the fact, every source metric from a single aggregate
+    over the claims, and the per-dimension counts are unioned beside them.
     """
     dup_counts = [
         duplicate_keys(getattr(star, name), [DIMENSION_KEYS[name]]).agg(F.count(F.lit(1)).alias(name))
         for name in DIMENSION_NAMES
     ]
-    dup_rows = metrics_long(one_row(*dup_counts), "duplicate_keys", DIMENSION_NAMES)
-
-    fact_rows = fact_row_count(star.fact_claims).withColumnRenamed("row_count", "fact_rows")
-    row_count = metrics_long(fact_rows, "row_count", ["fact_rows"])
-    reconcile = metrics_long(reconcile_claim_counts(claims, star.fact_claims), "reconcile", ["staging_claims", "fact_rows"])
-    defaults = default_key_counts(star.fact_claims)
-    defaults = defaults.select(*[zero_if_null(c).alias(c) for c in defaults.columns])
-    default_rows = metrics_long(defaults, "default_keys", defaults.columns)
-    nulls = missing_billed_date_count(claims).select(zero_if_null("missing_date").alias("missing_date"))
-    null_rows = metrics_long(nulls, "source_nulls", ["missing_date"])
-
-    out = dup_rows
-    for p in (row_count, reconcile, default_rows, null_rows):
-        out = out.unionByName(p)
-    return out.select("check", "metric", F.col("value").cast("long").alias("value"))
+    fact = star.fact_claims
+    w = fact_weight(fact)
+
+    def weighted(pred):
+        return F.sum(F.when(pred, w).otherwise(0))
+
+    fact_stats = fact.agg(
+        zero_if_null(F.sum(w)).alias("fact_rows"),
+        zero_if_null(weighted(F.col("provider_id") == 0)).alias("missing_provider"),
+        zero_if_null(weighted(F.col("patient_id") == "unknown")).alias("missing_patient"),
+        zero_if_null(weighted(F.col("payer_id") == "unknown")).alias("missing_payer"),
+        zero_if_null(weighted(F.col("date_id") == 0)).alias("fact_missing_date"),
+    )
+    claim_stats = claims.agg(
+        F.count_distinct("claimid").alias("staging_claims"),
+        zero_if_null(count_where(F.col("billeddate").isNull())).alias("source_missing_date"),
+    )
+    stats = one_row(*dup_counts, fact_stats, claim_stats)
+    rows = [
+        *[("duplicate_keys", name, name) for name in DIMENSION_NAMES],
+        ("row_count", "fact_rows", "fact_rows"),
+        ("reconcile", "staging_claims", "staging_claims"),
+        ("reconcile", "fact_rows", "fact_rows"),
+        ("default_keys", "missing_provider", "missing_provider"),
+        ("default_keys", "missing_patient", "missing_patient"),
+        ("default_keys", "missing_payer", "missing_payer"),
+        ("default_keys", "missing_date", "fact_missing_date"),
+        ("source_nulls", "missing_date", "source_missing_date"),
+    ]
+    triples = ", ".join(f"'{check}', '{metric}', cast(`{col}` as bigint)" for check, metric, col in rows)
+    return stats.selectExpr(f"stack({len(rows)}, {triples}) as (`check`, metric, value)")
 
 
 # Reference SQL (DuckDB) -------------------------------------------------

@@ -133,7 +133,7 @@ LENIENT_COLUMNS = (
 
 
 def unparsable_value_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Per leniently read column: non-NULL values and those that do not read."""
+    """Per leniently read column: non-NULL values and those that do not read; one pass per table."""
     parts = []
     for table in dict.fromkeys(t for t, _, _ in LENIENT_COLUMNS):
         cols = [(c, kind) for t, c, kind in LENIENT_COLUMNS if t == table]
@@ -143,15 +143,10 @@ def unparsable_value_counts(sources: Mapping[str, DataFrame]) -> DataFrame:
             aggs.append(F.count(c).alias(f"_nn{i}"))
             aggs.append(F.coalesce(count_where(F.col(c).isNotNull() & ~reads), F.lit(0)).alias(f"_bad{i}"))
         wide = sources[table].agg(*aggs)
-        for i, (c, _) in enumerate(cols):
-            parts.append(
-                wide.select(
-                    F.lit(table).alias("source_table"),
-                    F.lit(c).alias("column_name"),
-                    F.col(f"_nn{i}").cast("long").alias("non_null"),
-                    F.col(f"_bad{i}").cast("long").alias("unparsable"),
-                )
-            )
+        quads = ", ".join(
+            f"'{table}', '{c}', cast(`_nn{i}` as bigint), cast(`_bad{i}` as bigint)" for i, (c, _) in enumerate(cols)
+        )
+        parts.append(wide.selectExpr(f"stack({len(cols)}, {quads}) as (source_table, column_name, non_null, unparsable)"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
