@@ -122,7 +122,7 @@ def number_rows(
     finally:
         weighted.unpersist()
 
-    placed = spark.read.parquet(placed_path)
+    placed = spark.read.schema(placed.schema).parquet(placed_path)
     sizes = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select(_PART, (F.sum(_SIZE).over(running) - F.col(_SIZE)).alias(_OFFSET))

@@ -6,6 +6,10 @@ join meets one row per key instead of every fact row; the dimension's repeated
 keys then multiply the per-key totals exactly as they would multiply fact rows.
 The fact may be the stored one (one row per fact row) or weighted fact rows
 (``_copies`` per row); both give the same results.
+
+Several reports read the same fact: :func:`key_totals` computes the per-key
+totals of all of them in a single pass (grouping sets), and reports given a
+star with those totals read them instead of scanning the fact again.
 """
 
 from __future__ import annotations
@@ -29,10 +33,46 @@ def _rows(fact: DataFrame) -> Column:
     return F.sum(fact_weight(fact)).cast("long")
 
 
+# The fact keys that reports join on, and the per-key totals they read.
+REPORT_KEYS = ("facility_id", "patient_id", "date_id", "payer_id")
+MEASURES = ("_rows", "_charges", "_units", "_paid", "_adjusted")
+
+
+def _measures(fact: DataFrame) -> list[Column]:
+    return [
+        _rows(fact).alias("_rows"),
+        _weighted_sum(fact, "totalcharges").alias("_charges"),
+        _weighted_sum(fact, "total_units").alias("_units"),
+        _weighted_sum(fact, "total_paid_amount").alias("_paid"),
+        _weighted_sum(fact, "total_adjustment_amount").alias("_adjusted"),
+    ]
+
+
+def key_totals(fact: DataFrame) -> DataFrame:
+    """Per facility, patient, date and payer key of the fact: rows and amount totals, in one pass.
+
+    ``_key`` names the key a row totals; the other key columns are NULL there.
+    The result has one row per distinct key, far fewer than fact rows.
+    """
+    keyed = fact.groupingSets([[k] for k in REPORT_KEYS], *REPORT_KEYS).agg(
+        *_measures(fact), *[F.grouping(k).alias(f"_not_{k}") for k in REPORT_KEYS]
+    )
+    which = F.when(F.col("_not_facility_id") == 0, "facility_id")
+    for k in REPORT_KEYS[1:]:
+        which = which.when(F.col(f"_not_{k}") == 0, k)
+    return keyed.select(which.alias("_key"), *REPORT_KEYS, *MEASURES)
+
+
+def _per_key(star: Star, key: str) -> DataFrame:
+    """Totals per value of one fact key, from the star's key totals or from the fact."""
+    if star.key_totals is not None:
+        return star.key_totals.where(F.col("_key") == key).select(key, *MEASURES)
+    return star.fact_claims.groupBy(key).agg(*_measures(star.fact_claims))
+
+
 def charges_by_region(star: Star) -> DataFrame:
     """Billed charges per facility region, largest first (NULL first), the region 'unknown' left out."""
-    fact = star.fact_claims
-    per_facility = fact.groupBy("facility_id").agg(_weighted_sum(fact, "totalcharges").alias("_charges"))
+    per_facility = _per_key(star, "facility_id")
     regions = star.dim_facility.where(F.col("region") != "unknown").select("dim_facility_id", "region")
     joined = per_facility.join(regions, per_facility["facility_id"] == regions["dim_facility_id"])
     out = joined.groupBy("region").agg(F.sum("_charges").cast("decimal(28,2)").alias("total_charges"))
@@ -41,8 +81,7 @@ def charges_by_region(star: Star) -> DataFrame:
 
 def claims_by_admission_type(star: Star) -> DataFrame:
     """Joined fact rows per admission type, largest first; type 0 (unknown) is kept."""
-    fact = star.fact_claims
-    per_patient = fact.groupBy("patient_id").agg(_rows(fact).alias("_rows"))
+    per_patient = _per_key(star, "patient_id")
     patients = star.dim_patient.select("dim_patient_id", "admission_type")
     joined = per_patient.join(patients, per_patient["patient_id"] == patients["dim_patient_id"])
     out = joined.groupBy("admission_type").agg(F.sum("_rows").cast("long").alias("num_claims"))
@@ -50,8 +89,7 @@ def claims_by_admission_type(star: Star) -> DataFrame:
 
 
 def _units_by_date(star: Star) -> DataFrame:
-    fact = star.fact_claims
-    per_date = fact.groupBy("date_id").agg(_weighted_sum(fact, "total_units").alias("_units"))
+    per_date = _per_key(star, "date_id")
     dates = star.dim_date.select("dim_date_id", "year", "quarter")
     return per_date.join(dates, per_date["date_id"] == dates["dim_date_id"])
 
@@ -73,13 +111,7 @@ def units_by_year_quarter(star: Star) -> DataFrame:
 
 def _per_payer_name(star: Star) -> DataFrame:
     """Per payer name (ids sharing a name merge): joined rows and amount totals."""
-    fact = star.fact_claims
-    per_payer = fact.groupBy("payer_id").agg(
-        _rows(fact).alias("_rows"),
-        _weighted_sum(fact, "totalcharges").alias("_charges"),
-        _weighted_sum(fact, "total_paid_amount").alias("_paid"),
-        _weighted_sum(fact, "total_adjustment_amount").alias("_adjusted"),
-    )
+    per_payer = _per_key(star, "payer_id")
     payers = star.dim_payer.select("dim_payer_id", "payer_name")
     joined = per_payer.join(payers, per_payer["payer_id"] == payers["dim_payer_id"])
     return joined.groupBy("payer_name").agg(
@@ -118,29 +150,24 @@ def paid_vs_charged(star: Star) -> DataFrame:
 
 def report_totals_gap(star: Star) -> DataFrame:
     """Paid and charged totals of the whole fact beside what the dashboard's inner joins keep."""
-    fact = star.fact_claims
-    per_key = fact.groupBy("payer_id", "facility_id").agg(
-        _weighted_sum(fact, "total_paid_amount").alias("_paid"),
-        _weighted_sum(fact, "totalcharges").alias("_charges"),
-    )
+    per_payer = _per_key(star, "payer_id")
+    per_facility = _per_key(star, "facility_id")
     payer_ids = star.dim_payer.select(F.col("dim_payer_id").alias("_payer")).distinct()
-    paid_in_report = per_key.join(payer_ids, per_key["payer_id"] == payer_ids["_payer"], "left_semi")
+    paid_in_report = per_payer.join(payer_ids, per_payer["payer_id"] == payer_ids["_payer"], "left_semi")
     facility_rows = (
         star.dim_facility.where(F.col("region") != "unknown")
         .groupBy("dim_facility_id")
-        .agg(F.count(F.lit(1)).alias("_rows"))
+        .agg(F.count(F.lit(1)).alias("_facility_rows"))
+    )
+    charged_in_report = per_facility.join(
+        facility_rows, per_facility["facility_id"] == facility_rows["dim_facility_id"]
     )
-    charged = per_key.groupBy("facility_id").agg(F.sum("_charges").alias("_charges"))
-    charged_in_report = charged.join(facility_rows, charged["facility_id"] == facility_rows["dim_facility_id"])
-
     return one_row(
-        per_key.agg(
-            F.sum("_paid").cast("decimal(38,2)").alias("fact_total_paid"),
-            F.sum("_charges").cast("decimal(38,2)").alias("fact_total_charges"),
-        ),
+        per_payer.agg(F.sum("_paid").cast("decimal(38,2)").alias("fact_total_paid")),
+        per_facility.agg(F.sum("_charges").cast("decimal(38,2)").alias("fact_total_charges")),
         paid_in_report.agg(F.sum("_paid").cast("decimal(38,2)").alias("report_total_paid")),
         charged_in_report.agg(
-            F.sum(F.col("_charges") * F.col("_rows")).cast("decimal(38,2)").alias("report_total_charges")
+            F.sum(F.col("_charges") * F.col("_facility_rows")).cast("decimal(38,2)").alias("report_total_charges")
         ),
     ).select("fact_total_paid", "report_total_paid", "fact_total_charges", "report_total_charges")
 
@@ -151,13 +178,7 @@ def paid_adjusted_by_region(star: Star) -> DataFrame:
     ``paid_share`` is paid over billed, NULL when nothing was billed. The region
     'unknown' is left out; a provider with several facility rows counts once per row.
     """
-    fact = star.fact_claims
-    per_facility = fact.groupBy("facility_id").agg(
-        _rows(fact).alias("_rows"),
-        _weighted_sum(fact, "totalcharges").alias("_charges"),
-        _weighted_sum(fact, "total_paid_amount").alias("_paid"),
-        _weighted_sum(fact, "total_adjustment_amount").alias("_adjusted"),
-    )
+    per_facility = _per_key(star, "facility_id")
     regions = star.dim_facility.where(F.col("region") != "unknown").select("dim_facility_id", "region")
     joined = per_facility.join(regions, per_facility["facility_id"] == regions["dim_facility_id"])
     out = joined.groupBy("region").agg(
@@ -172,12 +193,7 @@ def paid_adjusted_by_region(star: Star) -> DataFrame:
 
 def claims_by_month(star: Star) -> DataFrame:
     """Fact rows, billed charges and units per billing year and month; rows without a date are left out."""
-    fact = star.fact_claims
-    per_date = fact.groupBy("date_id").agg(
-        _rows(fact).alias("_rows"),
-        _weighted_sum(fact, "totalcharges").alias("_charges"),
-        _weighted_sum(fact, "total_units").alias("_units"),
-    )
+    per_date = _per_key(star, "date_id")
     dates = star.dim_date.select("dim_date_id", "year", "month")
     joined = per_date.join(dates, per_date["date_id"] == dates["dim_date_id"])
     out = joined.groupBy("year", "month").agg(

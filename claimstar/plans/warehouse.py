@@ -15,8 +15,9 @@ broadcast by Spark's size check rather than by assumption.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.plans.checks import validate_star
@@ -29,7 +30,7 @@ from claimstar.plans.fact import (
     number_fact,
     weighted_fact_rows,
 )
-from claimstar.plans.reports import DASHBOARD
+from claimstar.plans.reports import DASHBOARD, key_totals
 from claimstar.plans.rollups import claim_remittances, claim_units
 from claimstar.sources import CHARGES, CLAIMS, FACILITIES, REMITTANCES, SOURCE_TABLES, TableStore, source
 
@@ -55,7 +56,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
         staged = {name: snap for name, (snap, _) in stage_sources(store, sources).items()}
         dims = build_dimensions(staged[CLAIMS], staged[REMITTANCES], staged[FACILITIES])
         versions = store.write_all({name: dims[name] for name in DIMENSION_NAMES})
-        stored = {name: spark.read.parquet(v.path) for name, v in versions.items()}
+        stored = {name: store.read_version(v) for name, v in versions.items()}
         weighted = weighted_fact_rows(
             staged[CLAIMS],
             claim_units(staged[CHARGES]),
@@ -69,7 +70,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
         )
         numbered = number_fact(weighted, scratch=store.staging_path("fact_numbering"))
         versions["fact_claims"] = store.write(numbered, "fact_claims", commit=False)
-        star = Star(**{name: spark.read.parquet(versions[name].path) for name in STAR_TABLES})
+        star = Star(**{name: store.read_version(versions[name]) for name in STAR_TABLES})
         checks = validate_star(star, staged[CLAIMS]).collect()
     finally:
         store.drop_staging()
@@ -87,17 +88,28 @@ def read_star(spark: SparkSession, target: str) -> Star:
     missing = [name for name in STAR_TABLES if name not in current]
     if missing:
         raise KeyError(f"no committed star under {target}: missing {missing}")
-    return Star(**{name: spark.read.parquet(current[name].path) for name in STAR_TABLES})
+    return Star(**{name: store.read_version(current[name]) for name in STAR_TABLES})
 
 
 def publish_dashboard(spark: SparkSession, target: str, year: int = 2022) -> DataFrame:
-    """Compute the six dashboard reports from the committed star and replace their tables together."""
+    """Compute the six dashboard reports from the committed star and replace their tables together.
+
+    The fact is read twice: once for the per-key totals of five reports (held
+    in memory or on executor disk while the reports run, and recomputed from the
+    stored fact if an executor is lost), and once for the row-level report.
+    """
     star = read_star(spark, target)
-    store = TableStore(spark, target)
-    params = {"units_by_quarter": {"year": year}, "top_payers_by_claims": {"k": 5}, "top_payers_by_paid": {"k": 10}}
-    frames = {name: report(star, **params.get(name, {})) for name, report in DASHBOARD.items()}
-    written = list(store.write_all(frames).values())
-    store.commit(written)
+    totals = key_totals(star.fact_claims).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals.count()
+        star = replace(star, key_totals=totals)
+        store = TableStore(spark, target)
+        params = {"units_by_quarter": {"year": year}, "top_payers_by_claims": {"k": 5}, "top_payers_by_paid": {"k": 10}}
+        frames = {name: report(star, **params.get(name, {})) for name, report in DASHBOARD.items()}
+        written = list(store.write_all(frames).values())
+        store.commit(written)
+    finally:
+        totals.unpersist()
     return spark.createDataFrame([(v.name, v.row_count) for v in written], "report string, row_count bigint")
 
 

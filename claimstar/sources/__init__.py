@@ -1,7 +1,7 @@
 """Reading the claim sources, stored tables and scratch locations."""
 
 from claimstar.sources.locations import ensure_checkpoint_dir, scratch_path
-from claimstar.sources.store import TableStore, TableVersion, write_counted
+from claimstar.sources.store import TableStore, TableVersion, read_parquet, write_counted
 from claimstar.sources.tables import (
     CHARGES,
     CLAIMS,
@@ -34,6 +34,7 @@ __all__ = [
     "ensure_checkpoint_dir",
     "lower_case_columns",
     "preview",
+    "read_parquet",
     "read_source",
     "read_sources",
     "require_columns",

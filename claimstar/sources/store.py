@@ -18,6 +18,7 @@ only folders this module removes, and only from the run that made them.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Mapping
@@ -27,18 +28,33 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimstar.operators.ranking import latest_per_key
 
-COMMIT_SCHEMA = "table_name string, version string, path string, row_count bigint, committed_at bigint, commit_id string"
+COMMIT_SCHEMA = (
+    "table_name string, version string, path string, row_count bigint, table_schema string, "
+    "committed_at bigint, commit_id string"
+)
 
 
 @dataclass(frozen=True)
 class TableVersion:
+    """One stored version of a table: where it is, its rows and its schema (as JSON)."""
+
     name: str
     version: str
     path: str
     row_count: int
+    schema: str | None = None
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read Parquet written by this library; a known schema spares Spark the job that infers it."""
+    if schema is None:
+        return spark.read.parquet(path)
+    struct = StructType.fromJson(json.loads(schema)) if isinstance(schema, str) else schema
+    return spark.read.schema(struct).parquet(path)
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -63,7 +79,7 @@ class TableStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/data/{version}"
         rows = write_counted(df, path)
-        written = TableVersion(name, version, path, rows)
+        written = TableVersion(name, version, path, rows, df.schema.json())
         if commit:
             self.commit([written])
         return written
@@ -80,7 +96,7 @@ class TableStore:
         """Make all ``versions`` current at once with a single commit record."""
         stamp = time.time_ns()
         commit_id = uuid.uuid4().hex
-        rows = [(v.name, v.version, v.path, v.row_count, stamp, commit_id) for v in versions]
+        rows = [(v.name, v.version, v.path, v.row_count, v.schema, stamp, commit_id) for v in versions]
         record = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         record.write.json(f"{self.root}/_commits/{stamp:020d}-{commit_id}")
 
@@ -98,15 +114,18 @@ class TableStore:
             return {}
         newest = latest_per_key(log, ["table_name"], [F.desc("committed_at"), F.desc("commit_id")])
         return {
-            r.table_name: TableVersion(r.table_name, r.version, r.path, r.row_count)
+            r.table_name: TableVersion(r.table_name, r.version, r.path, r.row_count, r.table_schema)
             for r in newest.collect()
         }
 
+    def read_version(self, version: TableVersion) -> DataFrame:
+        return read_parquet(self.spark, version.path, version.schema)
+
     def read(self, name: str) -> DataFrame:
         versions = self.current()
         if name not in versions:
             raise KeyError(f"no committed table {name} under {self.root}")
-        return self.spark.read.parquet(versions[name].path)
+        return self.read_version(versions[name])
 
     # staging -----------------------------------------------------------
     def staging_path(self, name: str) -> str:
@@ -118,7 +137,7 @@ class TableStore:
         """Snapshot ``df`` for this run only; returns the snapshot and its row count."""
         path = self.staging_path(name)
         rows = write_counted(df, path)
-        return self.spark.read.parquet(path), rows
+        return read_parquet(self.spark, path, df.schema), rows
 
     def stage_all(self, frames: Mapping[str, DataFrame]) -> dict[str, tuple[DataFrame, int]]:
         """Snapshot several sources for this run, concurrently."""

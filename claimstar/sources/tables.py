@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,8 +80,15 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, source_dir: str, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
-    """The named sources from a folder of Parquet tables, keyed by table name."""
-    return {t: read_source(spark, source_dir, t) for t in tables}
+    """The named sources from a folder of Parquet tables, keyed by table name.
+
+    Opening a Parquet table runs a small Spark job to read its schema; the
+    tables are opened concurrently.
+    """
+    tables = list(tables)
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        opened = pool.map(lambda t: read_source(spark, source_dir, t), tables)
+        return dict(zip(tables, opened))
 
 
 def preview(df: DataFrame, n: int = 10, columns=None) -> DataFrame:

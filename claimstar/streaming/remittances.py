@@ -121,7 +121,8 @@ def current_remittance_totals(spark: SparkSession, target: str) -> DataFrame:
     markers = _read_or_none(lambda: spark.read.schema(MARKER_SCHEMA).json(f"{target}/_batches/*"))
     parts = []
     if base is not None:
-        parts.append(spark.read.parquet(base.path).withColumn("batch_id", F.lit(base.batch_id).cast("long")))
+        base_rows = spark.read.schema(RESULT_SCHEMA).parquet(base.path)
+        parts.append(base_rows.withColumn("batch_id", F.lit(base.batch_id).cast("long")))
     if markers is not None:
         changes = spark.read.parquet(f"{target}/changes")
         if base is not None:
