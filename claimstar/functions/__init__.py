@@ -1,7 +1,7 @@
 """Column expressions: lenient parsing, defaults, recency order and calendar parts."""
 
 from claimstar.functions.calendar import calendar_columns, iso_week, month_name, weekday_name, weekday_number
-from claimstar.functions.columns import as_column, ascending, count_where, newest_first, with_default
+from claimstar.functions.columns import as_column, ascending, count_where, exact, newest_first, with_default
 from claimstar.functions.parsing import (
     ISO_TIME_PATTERN,
     NUMBER_PATTERN,
@@ -20,6 +20,7 @@ __all__ = [
     "ascending",
     "calendar_columns",
     "count_where",
+    "exact",
     "iso_timestamp",
     "iso_week",
     "lenient_number",

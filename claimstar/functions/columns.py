@@ -12,6 +12,11 @@ def as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def exact(name: str) -> Column:
+    """The column named exactly ``name``, even when the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_default(col: Column | str, default) -> Column:
     """Replace NULL only; empty text and zero stay as they are."""
     return F.coalesce(as_column(col), F.lit(default))
@@ -19,7 +24,7 @@ def with_default(col: Column | str, default) -> Column:
 
 def ascending(cols: Iterable[str]) -> list[Column]:
     """Ascending sort order with NULL last, the tie-break order of every build."""
-    return [F.col(c).asc_nulls_last() for c in cols]
+    return [exact(c).asc_nulls_last() for c in cols]
 
 
 def newest_first(col: Column | str, nulls: str = "first") -> Column:

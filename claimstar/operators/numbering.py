@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimstar.functions.columns import exact
 from claimstar.sources.locations import scratch_path
 
 # Copies of one row that a single task emits before the rest are spread out.
@@ -62,13 +63,13 @@ def expand_copies(
     last_chunk = F.floor((n - 1) / F.lit(chunk_rows)).cast("long")
     chunked = df.where(n >= 1).withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
     light = chunked.where(n <= chunk_rows)
-    heavy = chunked.where(n > chunk_rows).repartition(parts, _CHUNK, *cols)
+    heavy = chunked.where(n > chunk_rows).repartition(parts, _CHUNK, *[exact(c) for c in cols])
     start = F.col(_CHUNK) * F.lit(chunk_rows)
     end = F.least(n.cast("long"), start + F.lit(chunk_rows)) - 1
     copy_col = index or _COPY
     out = light.unionByName(heavy).withColumn(copy_col, F.explode(F.sequence(start, end)))
     keep = cols + ([index] if index else [])
-    return out.select(*keep)
+    return out.select(*[exact(c) for c in keep])
 
 
 def number_rows(
@@ -95,7 +96,7 @@ def number_rows(
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if copies is None:
-        weighted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+        weighted = df.groupBy(*[exact(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
         copies = COPIES
     else:
         weighted = df
@@ -104,7 +105,7 @@ def number_rows(
     if missing:
         raise ValueError(f"order columns not in the data: {missing}")
     order = list(order_by) + [c for c in cols if c not in order_by]
-    keys = [F.col(c).asc_nulls_last() for c in order] + [F.col(_COPY).asc()]
+    keys = [exact(c).asc_nulls_last() for c in order] + [F.col(_COPY).asc()]
 
     placed_path = scratch or scratch_path(spark, "row-numbers")
     weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
@@ -114,7 +115,7 @@ def number_rows(
         ranged = ranged.sortWithinPartitions(*keys)
         part = F.spark_partition_id()
         placed = ranged.select(
-            *cols,
+            *[exact(c) for c in cols],
             part.alias(_PART),
             (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_ROW_IN_PART),
         )
@@ -128,4 +129,4 @@ def number_rows(
     offsets = sizes.select(_PART, (F.sum(_SIZE).over(running) - F.col(_SIZE)).alias(_OFFSET))
     numbered = placed.join(F.broadcast(offsets), _PART)
     ident = (F.col(_OFFSET) + F.col(_ROW_IN_PART) + F.lit(1)).cast("long").alias(name)
-    return numbered.select(ident, *cols)
+    return numbered.select(ident, *[exact(c) for c in cols])

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.functions.columns import exact
+
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
     """Keys that occur on more than one row, with their row counts; NULL is a key of its own."""
@@ -24,7 +26,7 @@ def row_and_distinct_counts(df: DataFrame) -> DataFrame:
     ``COUNT(DISTINCT a, b)`` would skip rows with any NULL, so the distinct rows
     are grouped explicitly.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.groupBy(*[exact(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -37,15 +39,20 @@ def null_counts(df: DataFrame, table: str) -> DataFrame:
     All columns are counted in a single pass, then unpivoted.
     """
     aggs = [F.count(F.lit(1)).alias("row_count")]
-    aggs += [F.sum(F.col(c).isNull().cast("long")).alias(f"_nulls_{i}") for i, c in enumerate(df.columns)]
+    aggs += [F.sum(exact(c).isNull().cast("long")).alias(f"_nulls_{i}") for i, c in enumerate(df.columns)]
     wide = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', `_nulls_{i}`" for i, c in enumerate(df.columns))
-    long = wide.selectExpr("row_count", f"stack({len(df.columns)}, {pairs}) as (column_name, null_count)")
+    per_column = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_nulls_{i}").alias("null_count"))
+            for i, c in enumerate(df.columns)
+        ]
+    )
+    long = wide.select("row_count", F.explode(per_column).alias("_column"))
     return long.select(
         F.lit(table).alias("source_table"),
-        "column_name",
+        F.col("_column.column_name").alias("column_name"),
         "row_count",
-        F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
+        F.coalesce(F.col("_column.null_count"), F.lit(0)).cast("long").alias("null_count"),
     )
 
 

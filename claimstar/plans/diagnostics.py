@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimstar.functions import count_where, reads_as_iso_time, reads_as_number
+from claimstar.functions import count_where, exact, reads_as_iso_time, reads_as_number
 from claimstar.operators import match_counts, null_counts, one_row, row_and_distinct_counts
 from claimstar.plans.checks import fact_weight
 from claimstar.plans.dimensions import (
@@ -37,12 +37,13 @@ def claims_without_remittance(claims: DataFrame, remittances: DataFrame) -> Data
 
 def orphan_charge_lines(charges: DataFrame, claims: DataFrame) -> DataFrame:
     """Charge lines whose claim id is NULL or matches no claim, all columns, repeats kept."""
-    return charges.join(_distinct_ids(claims, "claimid"), "claimid", "left_anti").select(*charges.columns)
+    return charges.join(_distinct_ids(claims, "claimid"), "claimid", "left_anti").select(*[exact(c) for c in charges.columns])
 
 
 def orphan_remittances(remittances: DataFrame, claims: DataFrame) -> DataFrame:
     """Remittances whose claim id is NULL or matches no claim, all columns, repeats kept."""
-    return remittances.join(_distinct_ids(claims, "claimid"), "claimid", "left_anti").select(*remittances.columns)
+    orphans = remittances.join(_distinct_ids(claims, "claimid"), "claimid", "left_anti")
+    return orphans.select(*[exact(c) for c in remittances.columns])
 
 
 def providers_without_facility(claims: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def provider_attribute_conflicts(claims: DataFrame) -> DataFrame:
 def repeated_claim_ids(claims: DataFrame) -> DataFrame:
     """Claim ids on more than one row, with their number of distinct rows."""
     rows = claims.where(F.col("claimid").isNotNull())
-    distinct = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    distinct = rows.groupBy(*[exact(c) for c in rows.columns]).agg(F.count(F.lit(1)).alias("_rows"))
     per_claim = distinct.groupBy("claimid").agg(
         F.sum("_rows").cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows")
     )
