@@ -128,7 +128,7 @@ def current_remittance_totals(spark: SparkSession, target: str) -> DataFrame:
         if base is not None:
             markers = markers.where(F.col("batch_id") > base.batch_id)
         chosen = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        committed = changes.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+        committed = changes.join(chosen, ["batch_id", "attempt"], "left_semi")
         parts.append(committed.select(*RESULT_COLUMNS, "batch_id"))
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
