@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(col: Column | str) -> Column:
+    """A column given by name or already a column."""
     return F.col(col) if isinstance(col, str) else col
 
 

@@ -77,5 +77,6 @@ def one_row(*frames: DataFrame) -> DataFrame:
 
 
 def zero_if_null(col: Column | str) -> Column:
+    """The count as a bigint, 0 where an aggregate over no rows gave NULL."""
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(c, F.lit(0)).cast("long")

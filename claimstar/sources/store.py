@@ -119,9 +119,11 @@ class TableStore:
         }
 
     def read_version(self, version: TableVersion) -> DataFrame:
+        """The rows of one stored version, committed or not."""
         return read_parquet(self.spark, version.path, version.schema)
 
     def read(self, name: str) -> DataFrame:
+        """The committed version of table ``name``."""
         versions = self.current()
         if name not in versions:
             raise KeyError(f"no committed table {name} under {self.root}")

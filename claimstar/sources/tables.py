@@ -71,6 +71,7 @@ def source(df: DataFrame, table: str) -> DataFrame:
 
 
 def source_path(source_dir: str, table: str) -> str:
+    """Where a source table lies in a folder of Parquet tables."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
