@@ -6,7 +6,9 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from helpers import rows_of
 
+from claimstar import jobs
 from claimstar.functions import iso_timestamp, lenient_number, reads_as_number
 from claimstar.plans.checks import approx_reconcile_claim_counts, reconcile_claim_counts
 from claimstar.plans.fact import build_star
@@ -98,3 +100,16 @@ def test_approximate_claim_count_within_two_percent(spark, data_root, dataset):
     approx = approx_reconcile_claim_counts(s["claimdetail"].union(s["claimdetail"]), star.fact_claims).first()
     assert abs(approx.approx_staging_claims - exact.staging_claims) <= 0.02 * exact.staging_claims
     assert approx.fact_rows == exact.fact_rows
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root):
+    source = str(data_root / "odd")
+    names = ("dim_date", "claim_remittances", "dim_payer", "latest_remittance_per_claim")
+    in_utc = {name: rows_of(getattr(jobs, name)(spark, source).collect()) for name in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for name in names:
+            assert rows_of(getattr(jobs, name)(spark, source).collect()) == in_utc[name], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
