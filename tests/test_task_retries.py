@@ -42,11 +42,18 @@ SCRIPT = textwrap.dedent(
     ids = sorted(r.n for r in numbered.collect())
 
     s = read_sources(spark, sys.argv[2])
-    claims = s["claimdetail"].withColumn("claimid", flaky("claimid"))
+    claims = s["claimdetail"].repartition(4).withColumn("claimid", flaky("claimid"))
     fact = build_star(claims, s["claimchargedetail"], s["eobdetail"], s["facilitydetail"]).fact_claims
     clean = build_star(s["claimdetail"], s["claimchargedetail"], s["eobdetail"], s["facilitydetail"]).fact_claims
     same = sorted(map(tuple, fact.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
-    print(json.dumps({"ids_ok": ids == list(range(1, 5001)), "fact_same": same}))
+
+    from claimstar.plans import warehouse
+    target = tempfile.mkdtemp()
+    built = warehouse.build_warehouse(spark, dict(s, claimdetail=claims), target)
+    counted = {r.table_name: r.row_count for r in built.tables.collect()}
+    stored = {name: df.count() for name, df in warehouse.read_star(spark, target).tables().items()}
+    counts_ok = counted == stored and counted["fact_claims"] == clean.count()
+    print(json.dumps({"ids_ok": ids == list(range(1, 5001)), "fact_same": same, "counts_ok": counts_ok}))
     """
 )
 
@@ -62,6 +69,6 @@ def test_numbering_survives_failed_task_attempts(data_root, tmp_path):
         env=dict(os.environ),
     )
     assert done.returncode == 0, done.stderr[-3000:]
-    assert "made-up failure of a first task attempt" in done.stderr
+    assert done.stderr.count("made-up failure of a first task attempt") >= 3
     result = json.loads(done.stdout.strip().splitlines()[-1])
-    assert result == {"ids_ok": True, "fact_same": True}
+    assert result == {"ids_ok": True, "fact_same": True, "counts_ok": True}
