@@ -7,7 +7,7 @@ one-row results, never by joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions import count_where
@@ -23,11 +23,16 @@ DIMENSION_KEYS = {
 }
 
 
-def fact_weight(fact: DataFrame):
+def fact_weight(fact: DataFrame) -> Column:
     """How many fact rows a row of ``fact`` stands for: its ``_copies``, or 1 for a stored fact."""
     return F.col(COPIES) if COPIES in fact.columns else F.lit(1)
 
 
+def fact_rows_where(fact: DataFrame, predicate: Column) -> Column:
+    """Fact rows, counting copies, where ``predicate`` holds; NULL over no rows."""
+    return F.sum(F.when(predicate, fact_weight(fact)).otherwise(0))
+
+
 def star_duplicate_keys(star: Star) -> DataFrame:
     """Per dimension, key values on more than one row: dimension, key_value (text), row_count."""
     parts = []
@@ -68,16 +73,11 @@ def approx_reconcile_claim_counts(claims: DataFrame, fact: DataFrame, rsd: float
 
 def default_key_counts(fact: DataFrame) -> DataFrame:
     """Fact rows carrying each default key; all four are NULL on an empty fact."""
-    w = fact_weight(fact)
-
-    def weighted(pred):
-        return F.sum(F.when(pred, w).otherwise(0)).cast("long")
-
     return fact.agg(
-        weighted(F.col("provider_id") == 0).alias("missing_provider"),
-        weighted(F.col("patient_id") == "unknown").alias("missing_patient"),
-        weighted(F.col("payer_id") == "unknown").alias("missing_payer"),
-        weighted(F.col("date_id") == 0).alias("missing_date"),
+        fact_rows_where(fact, F.col("provider_id") == 0).cast("long").alias("missing_provider"),
+        fact_rows_where(fact, F.col("patient_id") == "unknown").cast("long").alias("missing_patient"),
+        fact_rows_where(fact, F.col("payer_id") == "unknown").cast("long").alias("missing_payer"),
+        fact_rows_where(fact, F.col("date_id") == 0).cast("long").alias("missing_date"),
     )
 
 
@@ -98,17 +98,12 @@ def validate_star(star: Star, claims: DataFrame) -> DataFrame:
         for name in DIMENSION_NAMES
     ]
     fact = star.fact_claims
-    w = fact_weight(fact)
-
-    def weighted(pred):
-        return F.sum(F.when(pred, w).otherwise(0))
-
     fact_stats = fact.agg(
-        zero_if_null(F.sum(w)).alias("fact_rows"),
-        zero_if_null(weighted(F.col("provider_id") == 0)).alias("missing_provider"),
-        zero_if_null(weighted(F.col("patient_id") == "unknown")).alias("missing_patient"),
-        zero_if_null(weighted(F.col("payer_id") == "unknown")).alias("missing_payer"),
-        zero_if_null(weighted(F.col("date_id") == 0)).alias("fact_missing_date"),
+        zero_if_null(F.sum(fact_weight(fact))).alias("fact_rows"),
+        zero_if_null(fact_rows_where(fact, F.col("provider_id") == 0)).alias("missing_provider"),
+        zero_if_null(fact_rows_where(fact, F.col("patient_id") == "unknown")).alias("missing_patient"),
+        zero_if_null(fact_rows_where(fact, F.col("payer_id") == "unknown")).alias("missing_payer"),
+        zero_if_null(fact_rows_where(fact, F.col("date_id") == 0)).alias("fact_missing_date"),
     )
     claim_stats = claims.agg(
         F.count_distinct("claimid").alias("staging_claims"),
