@@ -4,6 +4,8 @@
     python -m claimstar build SOURCE_DIR TARGET
     python -m claimstar publish TARGET
     python -m claimstar run JOB SOURCE_DIR OUTPUT
+    python -m claimstar stream REMITTANCE_DIR TARGET [--pattern GLOB] [--keep-running]
+    python -m claimstar compact TARGET
     python -m claimstar jobs
 
 The Spark session comes from the environment (``spark-submit`` settings or the
@@ -22,6 +24,7 @@ from pyspark.sql import SparkSession
 from claimstar import jobs
 from claimstar.plans import warehouse
 from claimstar.sources import read_sources
+from claimstar.streaming import compact_remittance_totals, start_remittance_totals
 
 
 def job_names() -> list[str]:
@@ -45,6 +48,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run.add_argument("job", choices=job_names())
     run.add_argument("source_dir")
     run.add_argument("output")
+    stream = commands.add_parser("stream", help="keep per-claim remittance totals under TARGET current")
+    stream.add_argument("remittance_dir")
+    stream.add_argument("target")
+    stream.add_argument("--pattern", default="*.parquet", help="names of the remittance files to read")
+    stream.add_argument("--keep-running", action="store_true", help="poll for new files instead of stopping")
+    compact = commands.add_parser("compact", help="write the current streaming totals under TARGET as a base")
+    compact.add_argument("target")
     commands.add_parser("jobs", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -61,6 +71,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         built.checks.show(truncate=False)
     elif args.command == "publish":
         warehouse.publish_dashboard(spark, args.target).show(truncate=False)
+    elif args.command == "stream":
+        query = start_remittance_totals(
+            spark, args.remittance_dir, args.target, file_pattern=args.pattern, available_now=not args.keep_running
+        )
+        query.awaitTermination()
+    elif args.command == "compact":
+        print(f"base covers batches up to {compact_remittance_totals(spark, args.target)}")
     else:
         getattr(jobs, args.job)(spark, args.source_dir).write.parquet(args.output)
         print(f"{args.job}: written to {args.output}")

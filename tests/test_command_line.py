@@ -30,3 +30,15 @@ def test_lists_every_job(capsys):
     listed = capsys.readouterr().out
     assert all(f"{name}:" in listed for name in job_names())
     assert "fact_claims" in job_names() and "build_claims_star" in job_names()
+
+
+def test_stream_then_compact(spark, data_root, tmp_path):
+    from claimstar.plans.rollups import claim_remittances
+    from claimstar.streaming import current_remittance_totals
+
+    target = str(tmp_path / "totals")
+    folder = str(data_root / "sf0.001")
+    assert main(["stream", folder, target, "--pattern", "eobdetail.parquet"], spark=spark) == 0
+    assert main(["compact", target], spark=spark) == 0
+    remits = spark.read.parquet(f"{folder}/eobdetail.parquet")
+    assert rows_of(current_remittance_totals(spark, target).collect()) == rows_of(claim_remittances(remits).collect())
