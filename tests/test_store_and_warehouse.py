@@ -89,3 +89,21 @@ def test_publish_dashboard_writes_six_reports(spark, built):
     store = TableStore(spark, target)
     for name, rows in published.items():
         assert store.read(name).count() == rows
+
+
+def test_stored_fact_files_hold_contiguous_id_ranges(spark, built):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    target, _, _ = built
+    path = TableStore(spark, target).current()["fact_claims"].path
+    ranges = []
+    for f in glob.glob(f"{path}/*.parquet"):
+        ids = pq.read_table(f, columns=["fact_claim_id"]).column(0).to_pylist()
+        if ids:
+            assert ids == sorted(ids)
+            ranges.append((ids[0], ids[-1]))
+    ranges.sort()
+    assert ranges[0][0] == 1
+    assert all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
