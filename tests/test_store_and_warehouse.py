@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from helpers import rows_of
 
@@ -92,10 +94,6 @@ def test_publish_dashboard_writes_six_reports(spark, built):
 
 
 def test_stored_fact_files_hold_contiguous_id_ranges(spark, built):
-    import glob
-
-    import pyarrow.parquet as pq
-
     target, _, _ = built
     path = TableStore(spark, target).current()["fact_claims"].path
     ranges = []
