@@ -14,6 +14,8 @@ broadcast by Spark's size check rather than by assumption.
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -34,6 +36,8 @@ from claimstar.plans.reports import DASHBOARD, key_totals
 from claimstar.plans.rollups import claim_remittances, claim_units
 from claimstar.sources import CHARGES, CLAIMS, FACILITIES, REMITTANCES, SOURCE_TABLES, TableStore, source
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class WarehouseBuild:
@@ -52,10 +56,14 @@ def stage_sources(store: TableStore, sources: Mapping[str, DataFrame]) -> dict[s
 def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], target: str) -> WarehouseBuild:
     """Rebuild the six star tables under ``target`` from the four sources."""
     store = TableStore(spark, target)
+    started = time.monotonic()
     try:
-        staged = {name: snap for name, (snap, _) in stage_sources(store, sources).items()}
+        staged_counts = stage_sources(store, sources)
+        staged = {name: snap for name, (snap, _) in staged_counts.items()}
+        log.info("staged %s", {name: rows for name, (_, rows) in staged_counts.items()})
         dims = build_dimensions(staged[CLAIMS], staged[REMITTANCES], staged[FACILITIES])
         versions = store.write_all({name: dims[name] for name in DIMENSION_NAMES})
+        log.info("wrote dimensions %s", {name: v.row_count for name, v in versions.items()})
         stored = {name: store.read_version(v) for name, v in versions.items()}
         weighted = weighted_fact_rows(
             staged[CLAIMS],
@@ -70,11 +78,14 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
         )
         numbered = number_fact(weighted, scratch=store.staging_path("fact_numbering"))
         versions["fact_claims"] = store.write(numbered, "fact_claims", commit=False)
+        log.info("wrote fact_claims with %d rows", versions["fact_claims"].row_count)
         star = Star(**{name: store.read_version(versions[name]) for name in STAR_TABLES})
         checks = validate_star(star, staged[CLAIMS]).collect()
+        log.info("checks %s", {f"{r.check}.{r.metric}": r.value for r in checks})
     finally:
         store.drop_staging()
     store.commit([versions[name] for name in STAR_TABLES])
+    log.info("committed the star under %s in %.1f s", target, time.monotonic() - started)
     tables = spark.createDataFrame(
         [(name, versions[name].row_count) for name in STAR_TABLES], "table_name string, row_count bigint"
     )
@@ -108,6 +119,7 @@ def publish_dashboard(spark: SparkSession, target: str, year: int = 2022) -> Dat
         frames = {name: report(star, **params.get(name, {})) for name, report in DASHBOARD.items()}
         written = list(store.write_all(frames).values())
         store.commit(written)
+        log.info("published %s", {v.name: v.row_count for v in written})
     finally:
         totals.unpersist()
     return spark.createDataFrame([(v.name, v.row_count) for v in written], "report string, row_count bigint")
