@@ -92,8 +92,7 @@ def quality_ledger(docs: DataFrame, *, text: str = "text") -> DataFrame:
     windows = F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), window)).otherwise(F.array().cast("array<bigint>"))
     hashed = split.select("*", windows.alias("windows"))
     unique = F.size(F.array_distinct("windows")) == F.size("windows")
-    measured = hashed.select(
-        "doc",
+    measures = F.struct(
         n.cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -102,6 +101,9 @@ def quality_ledger(docs: DataFrame, *, text: str = "text") -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
     )
+    # Unpacked from an array, the measurements are computed once. As plain columns, a filter on them would be moved
+    # below them, and would split the text again for every word that it looks at.
+    measured = hashed.select("doc", F.inline(F.array(measures)))
     failed = sum((F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())), F.lit(0))
     return measured.select("*", failed.cast("long").alias("failed"))
 
