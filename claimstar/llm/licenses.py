@@ -70,21 +70,22 @@ def _terms(passages: DataFrame, *keep: str) -> DataFrame:
 
 
 def match_templates(passages: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """The licence and cosine of each distinct ``passage`` that is close enough to a template.
+    """The licence and cosine of each passage that is close enough to a template, by its ``digest``.
 
-    ``passages`` also has ``n``, how often each occurs, which counts in the weights of the terms.
+    ``passages`` has a row for each distinct ``passage``, with its ``digest`` and
+    ``n``, how often it occurs, which counts in the weights of the terms.
     """
     spark = passages.sparkSession
     rows = [(licence, i, text) for licence, texts in templates.items() for i, text in enumerate(texts)]
     known = _terms(spark.createDataFrame(rows, "licence string, template int, passage string"), "licence", "template")
-    found = store_scratch(_terms(passages, "passage", "n"), "licence-terms")
+    found = store_scratch(_terms(passages, "digest", "n"), "licence-terms")
     total = passages.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
     counts = found.groupBy("term").agg(F.sum("n").alias("files"))
     # The total is a single row.
     rarity = counts.join(F.broadcast(total)).select("term", (F.log((1 + F.col("total")) / (1 + F.col("files"))) + 1).alias("rarity"))
     weight = (F.col("times") * F.coalesce("rarity", F.lit(1.0))).alias("weight")
 
-    weighted = found.join(rarity, "term").select("passage", "term", weight)
+    weighted = found.join(rarity, "term").select("digest", "term", weight)
     template = known.join(rarity, "term", "left").select("licence", "template", "term", weight)
     norms = template.groupBy("licence", "template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     template = template.join(norms, ["licence", "template"]).select(
@@ -93,11 +94,11 @@ def match_templates(passages: DataFrame, templates: dict[str, tuple[str, ...]] =
     by_term = template.groupBy("term").agg(F.collect_list(F.struct("to", "share")).alias("shares"))
     # The templates are fixed and few, so each term's row stays small.
     joined = weighted.join(F.broadcast(by_term), "term", "left")
-    norm = joined.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    dots = joined.select("passage", "weight", F.inline("shares")).groupBy("passage", "to").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
-    scored = dots.join(norm, "passage").select("passage", F.struct((F.col("dot") / F.col("norm")).alias("cosine"), "to.licence").alias("match"))
-    best = scored.groupBy("passage").agg(F.max("match").alias("match"))
-    return best.where(F.col("match.cosine") >= LEAST_COSINE).select("passage", "match.*")
+    norm = joined.groupBy("digest").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    dots = joined.select("digest", "weight", F.inline("shares")).groupBy("digest", "to").agg(F.sum(F.col("weight") * F.col("share")).alias("dot"))
+    scored = dots.join(norm, "digest").select("digest", F.struct((F.col("dot") / F.col("norm")).alias("cosine"), "to.licence").alias("match"))
+    best = scored.groupBy("digest").agg(F.max("match").alias("match"))
+    return best.where(F.col("match.cosine") >= LEAST_COSINE).select("digest", "match.*")
 
 
 def find_licenses(files: DataFrame, *, path: str = "path", text: str = "text", templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
@@ -120,9 +121,9 @@ def find_licenses(files: DataFrame, *, path: str = "path", text: str = "text", t
     # A line's blanks and case make no difference, so that more passages are equal.
     alike = F.transform(stated, lambda line: F.lower(F.btrim(line)))
     passages = rows.select(*ADDRESS, F.explode(F.array_distinct(alike)).alias("passage"))
-    passages = store_scratch(passages, "licence-passages")
-    matched = match_templates(passages.groupBy("passage").agg(F.count("*").alias("n")), templates)
-    own = passages.join(matched, "passage").groupBy(*ADDRESS).agg(F.max(F.struct("cosine", "licence")).alias("own"))
+    passages = store_scratch(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))), "licence-passages")
+    distinct = passages.groupBy("digest").agg(F.min("passage").alias("passage"), F.count("*").alias("n"))
+    own = passages.drop("passage").join(match_templates(distinct, templates), "digest").groupBy(*ADDRESS).agg(F.max(F.struct("cosine", "licence")).alias("own"))
 
     placed = rows.select(*ADDRESS, _directory(where).alias("directory"), is_licence.alias("is_licence"))
     judged = store_scratch(placed.join(own, list(ADDRESS), "left"), "licence-files")
