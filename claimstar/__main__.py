@@ -1,7 +1,7 @@
 """Command line: build the warehouse, publish its dashboard, or run one job.
 
     spark-submit --py-files claimstar.zip claimstar/__main__.py build SOURCE_DIR TARGET
-    python -m claimstar build SOURCE_DIR TARGET
+    python -m claimstar build SOURCE_DIR TARGET [--unique]
     python -m claimstar publish TARGET
     python -m claimstar run JOB SOURCE_DIR OUTPUT
     python -m claimstar stream REMITTANCE_DIR TARGET [--pattern GLOB] [--keep-running]
@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     build = commands.add_parser("build", help="full refresh of the warehouse under TARGET")
     build.add_argument("source_dir")
     build.add_argument("target")
+    build.add_argument("--unique", action="store_true", help="one facility and one patient row per key")
     publish = commands.add_parser("publish", help="write the dashboard reports of the star under TARGET")
     publish.add_argument("target")
     run = commands.add_parser("run", help="run one job and write its result as Parquet to OUTPUT")
@@ -67,7 +68,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     spark = spark or SparkSession.builder.appName("claimstar").getOrCreate()
     if args.command == "build":
-        built = warehouse.build_warehouse(spark, read_sources(spark, args.source_dir), args.target)
+        built = warehouse.build_warehouse(spark, read_sources(spark, args.source_dir), args.target, unique=args.unique)
         built.tables.show(truncate=False)
         built.checks.show(truncate=False)
     elif args.command == "publish":

@@ -19,21 +19,22 @@ from claimstar.functions.columns import as_column
 
 # Text that reads as a number once surrounding white space is trimmed:
 # an optional sign, digits and at most one decimal point, at least one digit.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # Text that reads as a time: ISO date, optionally a space or 'T' and a
 # time of day with an optional fraction, no zone.
 ISO_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?$"
+    r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]+)?)?\z"
 )
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space as regular expressions know it.
+_EDGE_SPACE = " \t\n\x0b\f\r"
 
 
 def trimmed(col: Column | str) -> Column:
     """The text with white space removed at both ends."""
-    return F.regexp_replace(as_column(col), _EDGE_SPACE, "")
+    return F.btrim(as_column(col), F.lit(_EDGE_SPACE))
 
 
 def reads_as_number(col: Column | str) -> Column:

@@ -9,6 +9,8 @@ session's checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimstar.plans import checks, diagnostics, reports, rollups, warehouse
@@ -42,6 +44,12 @@ def build_claims_star(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.build_warehouse(spark, read_sources(spark, source_dir), target).tables
 
 
+def build_claims_star_unique_dims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh with one facility and one patient row per key, so one fact row per claim row; rows per table."""
+    target = scratch_path(spark, "claims-warehouse")
+    return warehouse.build_warehouse(spark, read_sources(spark, source_dir), target, unique=True).tables
+
+
 def stage_claim_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot the four sources into a new scratch target; one row per source with its rows."""
     target = scratch_path(spark, "claims-staging")
@@ -76,7 +84,11 @@ def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 def remittance_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the remittances through the running totals into a scratch target; the current totals."""
     target = scratch_path(spark, "remittance-totals")
-    query = start_remittance_totals(spark, source_dir, target, file_pattern=f"{REMITTANCES}.parquet")
+    table = f"{REMITTANCES}.parquet"
+    path = f"{source_dir.rstrip('/')}/{table}"
+    # A stream reads folders. A table stored as a single file is picked from the folder around it.
+    is_file = any(unquote(f).endswith(f"/{table}") for f in spark.read.parquet(path).inputFiles())
+    query = start_remittance_totals(spark, source_dir if is_file else path, target, file_pattern=table if is_file else "*.parquet")
     query.awaitTermination()
     return current_remittance_totals(spark, target)
 
@@ -358,7 +370,7 @@ def report_totals_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def paid_adjusted_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed, paid and adjusted amounts and the paid share per facility region."""
-    return reports.paid_adjusted_by_region(_star(spark, source_dir))
+    return reports.paid_adjusted_by_region(_star(spark, source_dir, unique=True))
 
 
 def claims_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

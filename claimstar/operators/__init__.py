@@ -1,6 +1,6 @@
 """Domain-free DataFrame operators for dimensional modelling."""
 
-from claimstar.operators.lookups import BROADCAST_MAX_ROWS, broadcast_if_small, fill_defaults, lookup_key, match_counts
+from claimstar.operators.lookups import fill_defaults, join_spread, lookup_key, match_counts
 from claimstar.operators.numbering import COPIES, expand_copies, number_rows
 from claimstar.operators.profiling import (
     duplicate_keys,
@@ -12,11 +12,10 @@ from claimstar.operators.profiling import (
 from claimstar.operators.ranking import latest_per_key, top_k
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
     "COPIES",
-    "broadcast_if_small",
     "duplicate_keys",
     "expand_copies",
+    "join_spread",
     "fill_defaults",
     "latest_per_key",
     "lookup_key",

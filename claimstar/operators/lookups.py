@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimstar.functions.columns import exact
+
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULLs of the named columns in one projection.
@@ -17,29 +19,31 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-# Rows a lookup side may have to be broadcast to every executor (a key and one or two values each).
-BROADCAST_MAX_ROWS = 1_000_000
+# Parts into which the rows of one key are dealt where a single key can hold a large share of them.
+SALTS = 16
+_SALT = "_salt"
 
 
-def broadcast_if_small(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast when the side's row count is known and at most ``max_rows``.
+def join_spread(df: DataFrame, lookup: DataFrame, on: str, how: str = "left") -> DataFrame:
+    """Join ``df`` to a lookup side on ``on``, with each key's rows dealt over several tasks.
 
-    With an unknown count the choice stays with Spark: its planner broadcasts
-    by estimated size, and adaptive execution by measured size, and otherwise
-    sort-merge joins.
+    The part of a row follows from its content, so it is the same when a task is
+    repeated; the lookup side, which should have few rows for each key, is
+    repeated for every part. Either side may still be broadcast where Spark finds
+    it small.
     """
-    return F.broadcast(df) if rows is not None and rows <= max_rows else df
+    dealt = df.withColumn(_SALT, F.pmod(F.xxhash64(*[exact(c) for c in df.columns]), F.lit(SALTS)))
+    every = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return dealt.join(every, [on, _SALT], how).drop(_SALT)
 
 
-def lookup_key(
-    df: DataFrame, dim: DataFrame, on: str, dim_key: str, alias: str, default, *, dim_rows: int | None = None
-) -> DataFrame:
+def lookup_key(df: DataFrame, dim: DataFrame, on: str, dim_key: str, alias: str, default) -> DataFrame:
     """Add ``alias``: the dimension key that ``df[on]`` matches, else ``default``.
 
     The dimension must be unique on ``dim_key``; use :func:`match_counts` for a
     dimension that is not. A NULL ``on`` never matches.
     """
-    keys = broadcast_if_small(dim.select(F.col(dim_key).alias(f"_match_{alias}")), dim_rows)
+    keys = dim.select(F.col(dim_key).alias(f"_match_{alias}"))
     joined = df.join(keys, df[on] == keys[f"_match_{alias}"], "left")
     return joined.withColumn(alias, F.coalesce(F.col(f"_match_{alias}"), F.lit(default))).drop(f"_match_{alias}")
 

@@ -3,8 +3,7 @@
 ``row_number()`` over an unpartitioned window moves every row into one task,
 and ``monotonically_increasing_id`` leaves gaps. :func:`number_rows` instead
 
-1. expands rows that stand for several identical copies (a ``copies`` column),
-   spreading copies of one row over many tasks when there are many of them;
+1. expands rows that stand for several identical copies (a ``copies`` column);
 2. range-partitions on the full order (plus a copy index, so even a large group
    of identical rows is split), sorts each partition, and writes every row with
    its partition number and its position inside the partition to a scratch
@@ -23,14 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions.columns import exact
 from claimstar.sources.locations import scratch_path
 
-# Copies of one row that a single task emits before the rest are spread out.
+# Copies of one row that are made at a time.
 CHUNK_ROWS = 1 << 16
 
 COPIES = "_copies"
@@ -48,26 +46,20 @@ def expand_copies(
     *,
     index: str | None = None,
     chunk_rows: int = CHUNK_ROWS,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Replace each row by ``df[copies]`` identical rows (rows with fewer than one copy vanish).
 
-    Rows with at most ``chunk_rows`` copies expand where they are. Larger ones are
-    first cut into chunks of ``chunk_rows`` copies, and the chunks are hash
-    distributed, so no task emits more than one chunk of a large group at a time.
-    With ``index`` set, each copy carries its 0-based copy number in that column.
+    Copies are made in chunks of ``chunk_rows``, so a row with very many copies
+    takes no more memory than others. With ``index`` set, each copy carries its
+    0-based copy number in that column.
     """
-    n = F.col(copies)
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = F.col(copies).cast("long")
     cols = [c for c in df.columns if c != copies]
     last_chunk = F.floor((n - 1) / F.lit(chunk_rows)).cast("long")
     chunked = df.where(n >= 1).withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
-    light = chunked.where(n <= chunk_rows)
-    heavy = chunked.where(n > chunk_rows).repartition(parts, _CHUNK, *[exact(c) for c in cols])
     start = F.col(_CHUNK) * F.lit(chunk_rows)
-    end = F.least(n.cast("long"), start + F.lit(chunk_rows)) - 1
-    copy_col = index or _COPY
-    out = light.unionByName(heavy).withColumn(copy_col, F.explode(F.sequence(start, end)))
+    end = F.least(n, start + F.lit(chunk_rows)) - 1
+    out = chunked.withColumn(index or _COPY, F.explode(F.sequence(start, end)))
     keep = cols + ([index] if index else [])
     return out.select(*[exact(c) for c in keep])
 
@@ -94,7 +86,6 @@ def number_rows(
     new folder in the session's checkpoint folder.
     """
     spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if copies is None:
         weighted = df.groupBy(*[exact(c) for c in df.columns]).agg(F.count(F.lit(1)).alias(COPIES))
         copies = COPIES
@@ -108,20 +99,20 @@ def number_rows(
     keys = [exact(c).asc_nulls_last() for c in order] + [F.col(_COPY).asc()]
 
     placed_path = scratch or scratch_path(spark, "row-numbers")
-    weighted = weighted.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = expand_copies(weighted, copies, index=_COPY, chunk_rows=chunk_rows, partitions=parts)
-        ranged = (rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys))
-        ranged = ranged.sortWithinPartitions(*keys)
-        part = F.spark_partition_id()
-        placed = ranged.select(
-            *[exact(c) for c in cols],
-            part.alias(_PART),
-            (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_ROW_IN_PART),
-        )
-        placed.write.parquet(placed_path)
-    finally:
-        weighted.unpersist()
+    # Range partitioning reads its input twice, so the input is written once.
+    weighted_path = f"{placed_path}-input"
+    weighted.write.parquet(weighted_path)
+    weighted = spark.read.schema(weighted.schema).parquet(weighted_path)
+    rows = expand_copies(weighted, copies, index=_COPY, chunk_rows=chunk_rows)
+    ranged = (rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys))
+    ranged = ranged.sortWithinPartitions(*keys)
+    part = F.spark_partition_id()
+    placed = ranged.select(
+        *[exact(c) for c in cols],
+        part.alias(_PART),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias(_ROW_IN_PART),
+    )
+    placed.write.parquet(placed_path)
 
     placed = spark.read.schema(placed.schema).parquet(placed_path)
     sizes = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))

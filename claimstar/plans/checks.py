@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimstar.functions import count_where
 from claimstar.operators import COPIES, duplicate_keys, one_row, zero_if_null
-from claimstar.plans.fact import DIMENSION_NAMES, STAR_SQL, Star
+from claimstar.plans.fact import DIMENSION_NAMES, Star
 
 DIMENSION_KEYS = {
     "dim_date": "dim_date_id",
@@ -123,59 +123,3 @@ def validate_star(star: Star, claims: DataFrame) -> DataFrame:
     ]
     triples = ", ".join(f"'{check}', '{metric}', cast(`{col}` as bigint)" for check, metric, col in rows)
     return stats.selectExpr(f"stack({len(rows)}, {triples}) as (`check`, metric, value)")
-
-
-# Reference SQL (DuckDB) -------------------------------------------------
-
-STAR_DUPLICATE_KEYS_SQL = STAR_SQL + """
-SELECT 'dim_date' AS dimension, CAST(dim_date_id AS VARCHAR) AS key_value, COUNT(*) AS row_count
-FROM dim_date GROUP BY dim_date_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'dim_provider', CAST(dim_provider_id AS VARCHAR), COUNT(*) FROM dim_provider GROUP BY dim_provider_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'dim_facility', CAST(dim_facility_id AS VARCHAR), COUNT(*) FROM dim_facility GROUP BY dim_facility_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'dim_patient', dim_patient_id, COUNT(*) FROM dim_patient GROUP BY dim_patient_id HAVING COUNT(*) > 1
-UNION ALL
-SELECT 'dim_payer', dim_payer_id, COUNT(*) FROM dim_payer GROUP BY dim_payer_id HAVING COUNT(*) > 1
-"""
-
-FACT_ROW_COUNT_SQL = STAR_SQL + "SELECT COUNT(*) AS row_count FROM fact_claims"
-
-RECONCILE_CLAIM_COUNTS_SQL = STAR_SQL + """
-SELECT (SELECT COUNT(DISTINCT claimid) FROM claimdetail) AS staging_claims,
-       (SELECT COUNT(*) FROM fact_claims) AS fact_rows
-"""
-
-DEFAULT_KEY_COUNTS_SQL = STAR_SQL + """
-SELECT CAST(SUM(CASE WHEN provider_id = 0 THEN 1 ELSE 0 END) AS BIGINT) AS missing_provider,
-       CAST(SUM(CASE WHEN patient_id = 'unknown' THEN 1 ELSE 0 END) AS BIGINT) AS missing_patient,
-       CAST(SUM(CASE WHEN payer_id = 'unknown' THEN 1 ELSE 0 END) AS BIGINT) AS missing_payer,
-       CAST(SUM(CASE WHEN date_id = 0 THEN 1 ELSE 0 END) AS BIGINT) AS missing_date
-FROM fact_claims
-"""
-
-MISSING_BILLED_DATE_COUNT_SQL = """
-SELECT CAST(SUM(CASE WHEN billeddate IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing_date FROM claimdetail
-"""
-
-VALIDATE_STAR_SQL = STAR_SQL + """
-SELECT 'duplicate_keys' AS "check", 'dim_date' AS metric,
-       (SELECT COUNT(*) FROM (SELECT dim_date_id FROM dim_date GROUP BY 1 HAVING COUNT(*) > 1)) AS value
-UNION ALL SELECT 'duplicate_keys', 'dim_provider',
-       (SELECT COUNT(*) FROM (SELECT dim_provider_id FROM dim_provider GROUP BY 1 HAVING COUNT(*) > 1))
-UNION ALL SELECT 'duplicate_keys', 'dim_facility',
-       (SELECT COUNT(*) FROM (SELECT dim_facility_id FROM dim_facility GROUP BY 1 HAVING COUNT(*) > 1))
-UNION ALL SELECT 'duplicate_keys', 'dim_patient',
-       (SELECT COUNT(*) FROM (SELECT dim_patient_id FROM dim_patient GROUP BY 1 HAVING COUNT(*) > 1))
-UNION ALL SELECT 'duplicate_keys', 'dim_payer',
-       (SELECT COUNT(*) FROM (SELECT dim_payer_id FROM dim_payer GROUP BY 1 HAVING COUNT(*) > 1))
-UNION ALL SELECT 'row_count', 'fact_rows', (SELECT COUNT(*) FROM fact_claims)
-UNION ALL SELECT 'reconcile', 'staging_claims', (SELECT COUNT(DISTINCT claimid) FROM claimdetail)
-UNION ALL SELECT 'reconcile', 'fact_rows', (SELECT COUNT(*) FROM fact_claims)
-UNION ALL SELECT 'default_keys', 'missing_provider', (SELECT COUNT(*) FROM fact_claims WHERE provider_id = 0)
-UNION ALL SELECT 'default_keys', 'missing_patient', (SELECT COUNT(*) FROM fact_claims WHERE patient_id = 'unknown')
-UNION ALL SELECT 'default_keys', 'missing_payer', (SELECT COUNT(*) FROM fact_claims WHERE payer_id = 'unknown')
-UNION ALL SELECT 'default_keys', 'missing_date', (SELECT COUNT(*) FROM fact_claims WHERE date_id = 0)
-UNION ALL SELECT 'source_nulls', 'missing_date', (SELECT COUNT(*) FROM claimdetail WHERE billeddate IS NULL)
-"""

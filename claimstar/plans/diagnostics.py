@@ -1,8 +1,9 @@
 """Source and star diagnostics: where duplicates, orphans, conflicts and fan-out come from.
 
-Every diagnostic is a grouped aggregate or an anti-join. Before an anti-join,
-the side being probed is reduced to its distinct keys, so a claim with a large
-share of all charge lines or remittances does not flood one task.
+Every diagnostic is a grouped aggregate or an anti-join. Both sides of an
+anti-join are reduced to distinct keys first, and joins that bring rows back deal
+each key over several tasks, so a claim with a large share of all charge lines or
+remittances does not flood one task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimstar.functions import count_where, exact, reads_as_iso_time, reads_as_number
-from claimstar.operators import match_counts, null_counts, one_row, row_and_distinct_counts
+from claimstar.operators import join_spread, match_counts, null_counts, one_row, row_and_distinct_counts
 from claimstar.plans.checks import fact_weight
 from claimstar.plans.dimensions import (
     DIM_FACILITY_SQL,
@@ -22,7 +23,6 @@ from claimstar.plans.dimensions import (
     FACILITY_ATTRIBUTES,
     provider_attributes,
 )
-from claimstar.plans.fact import STAR_SQL
 from claimstar.plans.sql_text import iso_time_sql, number_sql
 
 
@@ -35,15 +35,25 @@ def claims_without_remittance(claims: DataFrame, remittances: DataFrame) -> Data
     return _distinct_ids(claims, "claimid").join(_distinct_ids(remittances, "claimid"), "claimid", "left_anti")
 
 
+def _without_claim(rows: DataFrame, claims: DataFrame) -> DataFrame:
+    """The rows whose claim id is NULL or matches no claim, all columns, repeats kept.
+
+    The ids are compared first, each once; only the rows of the few that match no
+    claim are then looked up, dealt over several tasks for each id.
+    """
+    orphans = _distinct_ids(rows, "claimid").join(_distinct_ids(claims, "claimid"), "claimid", "left_anti")
+    found = join_spread(rows, orphans, "claimid", "left_semi")
+    return found.unionByName(rows.where(F.col("claimid").isNull())).select(*[exact(c) for c in rows.columns])
+
+
 def orphan_charge_lines(charges: DataFrame, claims: DataFrame) -> DataFrame:
     """Charge lines whose claim id is NULL or matches no claim, all columns, repeats kept."""
-    return charges.join(_distinct_ids(claims, "claimid"), "claimid", "left_anti").select(*[exact(c) for c in charges.columns])
+    return _without_claim(charges, claims)
 
 
 def orphan_remittances(remittances: DataFrame, claims: DataFrame) -> DataFrame:
     """Remittances whose claim id is NULL or matches no claim, all columns, repeats kept."""
-    orphans = remittances.join(_distinct_ids(claims, "claimid"), "claimid", "left_anti")
-    return orphans.select(*[exact(c) for c in remittances.columns])
+    return _without_claim(remittances, claims)
 
 
 def providers_without_facility(claims: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -186,7 +196,8 @@ def fact_fanout_claims(claims: DataFrame, dim_facility: DataFrame, dim_patient:
     rows = claims.where(F.col("claimid").isNotNull()).select("claimid", "providerid", "patient_key")
     fac = match_counts(dim_facility, "dim_facility_id", "_facility_rows")
     pat = match_counts(dim_patient, "dim_patient_id", "_patient_rows")
-    rows = rows.join(fac, rows["providerid"] == fac["dim_facility_id"], "left")
+    # One provider can bill a large share of all claims.
+    rows = join_spread(rows, fac.withColumnRenamed("dim_facility_id", "providerid"), "providerid")
     rows = rows.join(pat, rows["patient_key"] == pat["dim_patient_id"], "left")
     weight = F.coalesce(F.col("_facility_rows"), F.lit(1)) * F.coalesce(F.col("_patient_rows"), F.lit(1))
     per_claim = rows.groupBy("claimid").agg(
@@ -341,13 +352,6 @@ SELECT claimid, COUNT(*) AS claim_rows, CAST(SUM(fact_rows) AS BIGINT) AS fact_r
 FROM per_row GROUP BY claimid HAVING SUM(fact_rows) > COUNT(*)
 """
 
-FACT_CHARGE_RECONCILIATION_SQL = STAR_SQL + """
-SELECT (SELECT COUNT(*) FROM claimdetail) AS source_rows,
-       (SELECT COUNT(*) FROM fact_claims) AS fact_rows,
-       (SELECT CAST(SUM(totalcharges) AS DECIMAL(28,2)) FROM claimdetail) AS source_total_charges,
-       (SELECT CAST(SUM(totalcharges) AS DECIMAL(28,2)) FROM fact_claims) AS fact_total_charges
-"""
-
 # Columns of the sources as extracts deliver them, for the NULL census below.
 SOURCE_COLUMNS = {
     "claimdetail": (

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from claimstar.plans.checks import validate_star
 from claimstar.plans.fact import (
     DIMENSION_NAMES,
-    STAR_SQL,
     STAR_TABLES,
     Star,
     build_dimensions,
@@ -53,15 +52,19 @@ def stage_sources(store: TableStore, sources: Mapping[str, DataFrame]) -> dict[s
     return store.stage_all(checked)
 
 
-def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], target: str) -> WarehouseBuild:
-    """Rebuild the six star tables under ``target`` from the four sources."""
+def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], target: str, *, unique: bool = False) -> WarehouseBuild:
+    """Rebuild the six star tables under ``target`` from the four sources.
+
+    ``unique`` keeps one facility and one patient row per key, so that the fact
+    has exactly one row per claim row.
+    """
     store = TableStore(spark, target)
     started = time.monotonic()
     try:
         staged_counts = stage_sources(store, sources)
         staged = {name: snap for name, (snap, _) in staged_counts.items()}
         log.info("staged %s", {name: rows for name, (_, rows) in staged_counts.items()})
-        dims = build_dimensions(staged[CLAIMS], staged[REMITTANCES], staged[FACILITIES])
+        dims = build_dimensions(staged[CLAIMS], staged[REMITTANCES], staged[FACILITIES], unique=unique)
         versions = store.write_all({name: dims[name] for name in DIMENSION_NAMES})
         log.info("wrote dimensions %s", {name: v.row_count for name, v in versions.items()})
         stored = {name: store.read_version(v) for name, v in versions.items()}
@@ -74,7 +77,6 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
             stored["dim_patient"],
             stored["dim_payer"],
             stored["dim_date"],
-            dimension_rows={name: v.row_count for name, v in versions.items()},
         )
         numbered = number_fact(weighted, scratch=store.staging_path("fact_numbering"))
         versions["fact_claims"] = store.write(numbered, "fact_claims", commit=False)
@@ -102,6 +104,14 @@ def read_star(spark: SparkSession, target: str) -> Star:
     return Star(**{name: store.read_version(current[name]) for name in STAR_TABLES})
 
 
+def register_star(spark: SparkSession, target: str) -> Star:
+    """Make the committed tables under ``target`` known to SQL in this session, each under its plain name."""
+    star = read_star(spark, target)
+    for name, table in star.tables().items():
+        table.createOrReplaceTempView(name)
+    return star
+
+
 def publish_dashboard(spark: SparkSession, target: str, year: int = 2022) -> DataFrame:
     """Compute the six dashboard reports from the committed star and replace their tables together.
 
@@ -139,11 +149,6 @@ def snapshot_sources(spark: SparkSession, sources: Mapping[str, DataFrame], targ
 
 # Reference SQL (DuckDB) -------------------------------------------------
 
-# Rows of each table a build writes.
-BUILD_CLAIMS_STAR_SQL = STAR_SQL + " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS row_count" for name in STAR_TABLES
-)
-
 # Rows of each source snapshot.
 STAGE_CLAIM_SOURCES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS source_table, (SELECT COUNT(*) FROM {name}) AS row_count" for name in SOURCE_TABLES

@@ -110,7 +110,9 @@ class TableStore:
         """The committed version of every table, from the newest commit naming it."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
-        except AnalysisException:
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
             return {}
         newest = latest_per_key(log, ["table_name"], [F.desc("committed_at"), F.desc("commit_id")])
         return {

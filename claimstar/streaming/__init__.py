@@ -3,8 +3,7 @@
 from claimstar.streaming.remittances import (
     compact_remittance_totals,
     current_remittance_totals,
-    remittance_totals,
     start_remittance_totals,
 )
 
-__all__ = ["compact_remittance_totals", "current_remittance_totals", "remittance_totals", "start_remittance_totals"]
+__all__ = ["compact_remittance_totals", "current_remittance_totals", "start_remittance_totals"]

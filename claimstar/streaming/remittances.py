@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimstar.functions import iso_timestamp
 from claimstar.operators import latest_per_key
-from claimstar.plans.rollups import latest_payer_order
+from claimstar.plans.rollups import claim_remittances
 
 MARKER_SCHEMA = "batch_id bigint, attempt string"
 BASE_SCHEMA = "batch_id bigint, path string"
@@ -40,22 +39,6 @@ RESULT_SCHEMA = (
 RESULT_COLUMNS = ("claimid", "eobpayerid", "total_paid_amount", "total_adjustment_amount")
 
 
-def remittance_totals(remittances: DataFrame) -> DataFrame:
-    """The running aggregation: works on a streaming or a static DataFrame."""
-    latest = latest_payer_order(iso_timestamp("lastmodifieddate"), F.col("eobpayerid"), "first")
-    rolled = remittances.groupBy("claimid").agg(
-        F.min(latest).alias("_latest"),
-        F.sum("paidamount").alias("total_paid_amount"),
-        F.sum("totaladjustmentamount").alias("total_adjustment_amount"),
-    )
-    return rolled.select(
-        "claimid",
-        F.col("_latest.eobpayerid").alias("eobpayerid"),
-        F.col("total_paid_amount").cast("decimal(28,2)").alias("total_paid_amount"),
-        F.col("total_adjustment_amount").cast("decimal(28,2)").alias("total_adjustment_amount"),
-    )
-
-
 def batch_writer(target: str):
     """The ``foreachBatch`` sink: append a batch's changed claims, then its marker."""
 
@@ -90,7 +73,7 @@ def start_remittance_totals(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(folder)
     writer = (
-        remittance_totals(stream)
+        claim_remittances(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{target}/_checkpoint")
         .foreachBatch(batch_writer(target))
@@ -124,7 +107,7 @@ def current_remittance_totals(spark: SparkSession, target: str) -> DataFrame:
         base_rows = spark.read.schema(RESULT_SCHEMA).parquet(base.path)
         parts.append(base_rows.withColumn("batch_id", F.lit(base.batch_id).cast("long")))
     if markers is not None:
-        changes = spark.read.parquet(f"{target}/changes")
+        changes = spark.read.schema(f"{RESULT_SCHEMA}, attempt string, batch_id bigint").parquet(f"{target}/changes")
         if base is not None:
             markers = markers.where(F.col("batch_id") > base.batch_id)
         chosen = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))

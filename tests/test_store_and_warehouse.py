@@ -84,6 +84,37 @@ def test_interrupted_build_leaves_committed_tables(spark, built):
     assert after == before
 
 
+@pytest.mark.parametrize("step", ["weighted_fact_rows", "Star", "validate_star"])
+def test_a_build_that_fails_midway_leaves_the_old_star(spark, built, monkeypatch, step):
+    """After the dimensions, after the fact, and during the checks."""
+    target, sources, _ = built
+    before = warehouse.read_star(spark, target)
+    rows = {name: rows_of(df.collect()) for name, df in before.tables().items()}
+    paths = {name: v.path for name, v in TableStore(spark, target).current().items()}
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    dropped = []
+    drop = TableStore.drop_staging
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse, step, fail)
+        patched.setattr(TableStore, "drop_staging", lambda self: (drop(self), dropped.append(1)))
+        with pytest.raises(RuntimeError, match="stopped for the test"):
+            warehouse.build_warehouse(spark, sources, target)
+    assert dropped and {name: v.path for name, v in TableStore(spark, target).current().items()} == paths
+    warehouse.build_warehouse(spark, sources, target)
+    assert {name: rows_of(df.collect()) for name, df in warehouse.read_star(spark, target).tables().items()} == rows
+
+
+def test_the_stored_star_answers_sql_by_table_name(spark, built, tmp_path):
+    _, sources, _ = built
+    warehouse.build_warehouse(spark, sources, str(tmp_path / "unique"), unique=True)
+    warehouse.register_star(spark, str(tmp_path / "unique"))
+    assert spark.sql("select count(*) from fact_claims").first()[0] == sources["claimdetail"].count()
+    assert spark.sql("select 1 from fact_claims f join dim_payer p on f.payer_id = p.dim_payer_id").count() > 0
+
+
 def test_publish_dashboard_writes_six_reports(spark, built):
     target, _, _ = built
     published = {r.report: r.row_count for r in warehouse.publish_dashboard(spark, target).collect()}
