@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstar.plans import checks, diagnostics, reports, rollups, warehouse
+from claimstar.plans import checks, diagnostics, reports, rollups, settlement, warehouse
 from claimstar.plans import dimensions as dims
 from claimstar.plans.fact import Star, build_star
 from claimstar.sources import (
@@ -376,3 +376,14 @@ def paid_adjusted_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 def claims_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows, billed charges and units per billing year and month."""
     return reports.claims_by_month(_star(spark, source_dir))
+
+
+def denial_and_reversal_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Denied and reversed remittances per payer, which the paid totals net out."""
+    return settlement.denial_and_reversal_counts(read_sources(spark, source_dir, [REMITTANCES])[REMITTANCES])
+
+
+def remittance_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims by the days from billing to their latest remittance."""
+    s = read_sources(spark, source_dir, [CLAIMS, REMITTANCES])
+    return settlement.remittance_lag(s[CLAIMS], s[REMITTANCES])

@@ -143,6 +143,11 @@ SCHEMAS = {
         "attendingphysiciantaxonomy string, admissiontype string, admissionsource string, "
         "typeofbill string"
     ),
+    "denial_and_reversal_counts": (
+        "eobpayerid string, payer_name string, num_remittances bigint, num_denied bigint, "
+        "num_reversed bigint, reversed_amount decimal(28,2)"
+    ),
+    "remittance_lag": "lag_bucket string, num_claims bigint",
     "report_totals_gap": (
         "fact_total_paid decimal(38,2), report_total_paid decimal(38,2), "
         "fact_total_charges decimal(38,2), report_total_charges decimal(38,2)"
