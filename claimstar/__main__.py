@@ -2,6 +2,8 @@
 
     spark-submit --py-files claimstar.zip claimstar/__main__.py build SOURCE_DIR TARGET
     python -m claimstar build SOURCE_DIR TARGET [--unique]
+    python -m claimstar refresh DELIVERY_DIR TARGET DELIVERY
+    python -m claimstar sql TARGET QUERY
     python -m claimstar publish TARGET
     python -m claimstar run JOB SOURCE_DIR OUTPUT
     python -m claimstar stream REMITTANCE_DIR TARGET [--pattern GLOB] [--keep-running]
@@ -44,6 +46,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     build.add_argument("source_dir")
     build.add_argument("target")
     build.add_argument("--unique", action="store_true", help="one facility and one patient row per key")
+    refresh = commands.add_parser("refresh", help="add a delivery of new source rows to the star under TARGET")
+    refresh.add_argument("delivery_dir")
+    refresh.add_argument("target")
+    refresh.add_argument("delivery", help="the delivery's name; one that was added before is not added again")
+    sql = commands.add_parser("sql", help="show the result of a SQL query over the star under TARGET")
+    sql.add_argument("target")
+    sql.add_argument("query")
     publish = commands.add_parser("publish", help="write the dashboard reports of the star under TARGET")
     publish.add_argument("target")
     run = commands.add_parser("run", help="run one job and write its result as Parquet to OUTPUT")
@@ -71,6 +80,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         built = warehouse.build_warehouse(spark, read_sources(spark, args.source_dir), args.target, unique=args.unique)
         built.tables.show(truncate=False)
         built.checks.show(truncate=False)
+    elif args.command == "refresh":
+        star = warehouse.refresh_warehouse(spark, read_sources(spark, args.delivery_dir), args.target, args.delivery)
+        print(f"fact_claims: {star.fact_claims.count()} rows")
+    elif args.command == "sql":
+        warehouse.query_star(spark, args.target, args.query).show(truncate=False)
     elif args.command == "publish":
         warehouse.publish_dashboard(spark, args.target).show(truncate=False)
     elif args.command == "stream":

@@ -13,7 +13,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstar.plans import checks, diagnostics, reports, rollups, settlement, warehouse
+from claimstar.plans import charges, checks, diagnostics, patients, quarantine, reports, rollups, settlement, warehouse
 from claimstar.plans import dimensions as dims
 from claimstar.plans.fact import Star, build_star
 from claimstar.sources import (
@@ -74,6 +74,19 @@ def describe_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return describe(spark, read_sources(spark, source_dir))
 
 
+def query_star_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse into a scratch target and ask it in SQL for the charges per physician specialty."""
+    target = scratch_path(spark, "claims-warehouse")
+    warehouse.build_warehouse(spark, read_sources(spark, source_dir), target, unique=True)
+    return warehouse.query_star(spark, target, warehouse.CHARGES_BY_SPECIALTY)
+
+
+def quarantine_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the sources into clean and quarantined tables in a scratch target; rows per source and outcome."""
+    target = scratch_path(spark, "claims-quarantine")
+    return quarantine.quarantine_source_rows(spark, read_sources(spark, source_dir), target)
+
+
 def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse into a scratch target, then write its six dashboard reports there."""
     target = scratch_path(spark, "claims-warehouse")
@@ -387,3 +400,30 @@ def remittance_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims by the days from billing to their latest remittance."""
     s = read_sources(spark, source_dir, [CLAIMS, REMITTANCES])
     return settlement.remittance_lag(s[CLAIMS], s[REMITTANCES])
+
+
+def open_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims that payments and adjustments don't settle, with the amount still open or overpaid."""
+    s = read_sources(spark, source_dir, [CLAIMS, REMITTANCES])
+    return settlement.open_balances(s[CLAIMS], s[REMITTANCES])
+
+
+def payment_run_off(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the money paid for each billing quarter builds up over the following quarters."""
+    s = read_sources(spark, source_dir, [CLAIMS, REMITTANCES])
+    return settlement.payment_run_off(s[CLAIMS], s[REMITTANCES])
+
+
+def charges_by_revenue_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charge lines, billed amount, median and 90th percentile per revenue code."""
+    return charges.charges_by_revenue_code(read_sources(spark, source_dir, [CHARGES])[CHARGES])
+
+
+def patient_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which patient keys belong to the same person across providers."""
+    return patients.patient_identities(read_sources(spark, source_dir, [CLAIMS])[CLAIMS])
+
+
+def billed_paid_adjusted_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed, paid and adjusted amounts by billing year, region and payer, with every subtotal."""
+    return reports.billed_paid_adjusted_cube(_star(spark, source_dir, unique=True))

@@ -1,5 +1,6 @@
 """Domain-free DataFrame operators for dimensional modelling."""
 
+from claimstar.operators.connected import components
 from claimstar.operators.lookups import fill_defaults, join_spread, lookup_key, match_counts
 from claimstar.operators.numbering import COPIES, expand_copies, number_rows
 from claimstar.operators.profiling import (
@@ -13,6 +14,7 @@ from claimstar.operators.ranking import latest_per_key, top_k
 
 __all__ = [
     "COPIES",
+    "components",
     "duplicate_keys",
     "expand_copies",
     "join_spread",

@@ -102,18 +102,26 @@ def dim_patient(claims: DataFrame, unique: bool = False) -> DataFrame:
     return rows
 
 
+def payer_attributes(remittances: DataFrame) -> DataFrame:
+    """Per remittance with a payer: its name and when it was modified."""
+    return remittances.where(F.col("eobpayerid").isNotNull()).select(
+        F.col("eobpayerid").alias("dim_payer_id"),
+        with_default("eobpayername", "unknown").alias("payer_name"),
+        iso_timestamp("lastmodifieddate").alias("modified"),
+    )
+
+
+def latest_payers(payers: DataFrame, nulls: str = "first") -> DataFrame:
+    """The latest of the given payer attributes for each payer id."""
+    return latest_per_key(payers, ["dim_payer_id"], [newest_first("modified", nulls), *ascending(["payer_name"])])
+
+
 def dim_payer(remittances: DataFrame, nulls: str = "first") -> DataFrame:
     """One row per payer id, named as on its latest remittance by modification time.
 
     ``nulls="first"`` counts an unreadable or missing time as the newest, ``"last"`` as the oldest.
     """
-    rows = remittances.where(F.col("eobpayerid").isNotNull()).select(
-        F.col("eobpayerid").alias("dim_payer_id"),
-        with_default("eobpayername", "unknown").alias("payer_name"),
-        iso_timestamp("lastmodifieddate").alias("_modified"),
-    )
-    latest = latest_per_key(rows, ["dim_payer_id"], [newest_first("_modified", nulls), *ascending(["payer_name"])])
-    return latest.select("dim_payer_id", "payer_name")
+    return latest_payers(payer_attributes(remittances), nulls).select("dim_payer_id", "payer_name")
 
 
 # Reference SQL (DuckDB) -------------------------------------------------

@@ -205,6 +205,28 @@ def claims_by_month(star: Star) -> DataFrame:
     return out.orderBy("year", "month")
 
 
+def billed_paid_adjusted_cube(star: Star) -> DataFrame:
+    """Billed, paid and adjusted amounts by billing year, region and payer name, with every subtotal.
+
+    A column that a row sums over is NULL there. Fact rows without a billing date have
+    year 0, those without a facility or payer 'unknown'. Pass a star with unique
+    dimensions, so that every fact row counts once at each level. The fact is
+    summed per year and key before it is joined and before subtotals multiply rows.
+    """
+    year = F.coalesce(F.year("billed_date"), F.lit(0)).alias("billed_year")
+    totals = star.fact_claims.groupBy(year, "facility_id", "payer_id").agg(*_measures(star.fact_claims))
+    regions = star.dim_facility.select(F.col("dim_facility_id").alias("facility_id"), "region")
+    payers = star.dim_payer.select(F.col("dim_payer_id").alias("payer_id"), "payer_name")
+    named = totals.join(regions, "facility_id", "left").join(payers, "payer_id", "left")
+    named = named.fillna("unknown", ["region", "payer_name"])
+    return named.cube("billed_year", "region", "payer_name").agg(
+        F.sum("_rows").cast("long").alias("num_claims"),
+        F.sum("_charges").cast("decimal(28,2)").alias("total_charges"),
+        F.sum("_paid").cast("decimal(38,2)").alias("total_paid"),
+        F.sum("_adjusted").cast("decimal(38,2)").alias("total_adjusted"),
+    )
+
+
 DASHBOARD = {
     "charges_by_region": charges_by_region,
     "claims_by_admission_type": claims_by_admission_type,

@@ -1,4 +1,4 @@
-"""How payers settle claims: denials, reversals and the time until payment information arrives.
+"""How payers settle claims: denials and reversals, what is still open, and when information and money arrive.
 
 These reports read the remittances themselves, not the star, because the star's
 paid totals net out reversals and keep only the payer of the latest remittance.
@@ -6,11 +6,12 @@ paid totals net out reversals and keep only the payer of the latest remittance.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions import count_where, iso_timestamp
 from claimstar.plans.dimensions import dim_payer
+from claimstar.plans.rollups import latest_claim_version
 
 # Claim status codes of a remittance.
 DENIED, REVERSED = "4", "22"
@@ -39,6 +40,11 @@ def denial_and_reversal_counts(remittances: DataFrame) -> DataFrame:
     )
 
 
+def _first_billed(claims: DataFrame) -> DataFrame:
+    """Per claim id its earliest billing time, NULL if it has none."""
+    return claims.where(F.col("claimid").isNotNull()).groupBy("claimid").agg(F.min("billeddate").alias("_billed"))
+
+
 def remittance_lag(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     """Claims by the calendar days from their first billing to their latest remittance.
 
@@ -46,7 +52,7 @@ def remittance_lag(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     don't read are ignored; a claim left without either day is 'unknown'. Both
     tables are reduced to a row per claim before they are joined.
     """
-    billed = claims.where(F.col("claimid").isNotNull()).groupBy("claimid").agg(F.min("billeddate").alias("_billed"))
+    billed = _first_billed(claims)
     settled = remittances.groupBy("claimid").agg(F.max(iso_timestamp("lastmodifieddate")).alias("_settled"))
     lag = F.date_diff(F.col("_settled").cast("date"), F.col("_billed").cast("date"))
     bucket = F.when(lag.isNull(), "unknown")
@@ -54,3 +60,53 @@ def remittance_lag(claims: DataFrame, remittances: DataFrame) -> DataFrame:
         bucket = bucket.when(lag <= longest, name)
     bucket = bucket.otherwise(f"over {max(LAG_BUCKETS)}")
     return billed.join(settled, "claimid").groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("num_claims"))
+
+
+def open_balances(claims: DataFrame, remittances: DataFrame) -> DataFrame:
+    """Claims whose latest billed amount differs from what was paid and adjusted, with the difference.
+
+    A positive ``balance`` is still open, a negative one overpaid. It is NULL, and the
+    claim is listed, where the billed amount is missing. Every remittance of a
+    claim counts, reversals and repeated rows included; both tables are reduced to
+    a row per claim before they are joined.
+    """
+    billed = latest_claim_version(claims).select("claimid", "totalcharges")
+    settled = remittances.groupBy("claimid").agg(
+        F.sum("paidamount").alias("_paid"), F.sum("totaladjustmentamount").alias("_adjusted")
+    )
+    paid, adjusted = (F.coalesce(c, F.lit(0)).cast("decimal(28,2)") for c in ("_paid", "_adjusted"))
+    balances = billed.join(settled, "claimid", "left").select(
+        "claimid", "totalcharges", paid.alias("total_paid"), adjusted.alias("total_adjusted")
+    )
+    balance = F.col("totalcharges") - F.col("total_paid") - F.col("total_adjusted")
+    return balances.withColumn("balance", balance.cast("decimal(30,2)")).where("balance IS NULL OR balance <> 0")
+
+
+def _quarter_number(time: Column) -> Column:
+    """Calendar quarters since the year 0, so that differences count quarters."""
+    return 4 * F.year(time) + F.quarter(time) - 1
+
+
+def payment_run_off(claims: DataFrame, remittances: DataFrame) -> DataFrame:
+    """Money paid for the claims of each billing quarter, by the quarters from billing to remittance.
+
+    ``cumulative_paid`` adds up what had been paid by then. Claims count in the
+    quarter they were first billed in. Remittances without a readable time, and
+    those of claims that are unknown or have no billing date, are left out.
+    Remittances are summed per claim and quarter before they meet the claims.
+    """
+    received = remittances.withColumn("_received", _quarter_number(iso_timestamp("lastmodifieddate")))
+    received = received.where(F.col("_received").isNotNull()).groupBy("claimid", "_received").agg(F.sum("paidamount").alias("_paid"))
+    billed = _first_billed(claims).where(F.col("_billed").isNotNull()).select("claimid", _quarter_number(F.col("_billed")).alias("_quarter"))
+    later = F.col("_received") - F.col("_quarter")
+    paid = received.join(billed, "claimid").groupBy("_quarter", later.alias("quarters_later")).agg(
+        F.sum("_paid").cast("decimal(28,2)").alias("paid")
+    )
+    so_far = Window.partitionBy("_quarter").orderBy("quarters_later")
+    return paid.select(
+        F.floor(F.col("_quarter") / 4).cast("int").alias("billed_year"),
+        (F.pmod("_quarter", F.lit(4)) + 1).cast("int").alias("billed_quarter"),
+        F.col("quarters_later").cast("int").alias("quarters_later"),
+        "paid",
+        F.sum("paid").over(so_far).cast("decimal(38,2)").alias("cumulative_paid"),
+    )

@@ -15,14 +15,24 @@ broadcast by Spark's size check rather than by assumption.
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimstar.plans.checks import validate_star
+from claimstar.plans.dimensions import (
+    dim_date,
+    dim_facility,
+    dim_patient,
+    dim_provider,
+    latest_payers,
+    payer_attributes,
+)
 from claimstar.plans.fact import (
     DIMENSION_NAMES,
     STAR_TABLES,
@@ -32,11 +42,30 @@ from claimstar.plans.fact import (
     weighted_fact_rows,
 )
 from claimstar.plans.reports import DASHBOARD, key_totals
-from claimstar.plans.rollups import claim_remittances, claim_units
-from claimstar.sources import CHARGES, CLAIMS, FACILITIES, REMITTANCES, SOURCE_TABLES, TableStore, source
+from claimstar.plans.rollups import claim_remittances, claim_units, merged_rollups, remittance_rollup, settled
+from claimstar.sources import (
+    CHARGES,
+    CLAIMS,
+    FACILITIES,
+    REMITTANCES,
+    REQUIRED_COLUMNS,
+    SOURCE_TABLES,
+    TableStore,
+    TableVersion,
+    source,
+)
 
 log = logging.getLogger(__name__)
 
+# Names of the tables that hold what each delivery brought start with this.
+DELIVERED = "delivered_"
+
+CHARGES_BY_SPECIALTY = """
+SELECT provider_taxonomy, COUNT(*) AS num_claims, SUM(totalcharges) AS total_charges
+FROM fact_claims JOIN dim_provider ON provider_id = dim_provider_id
+GROUP BY provider_taxonomy
+"""
+
 
 @dataclass(frozen=True)
 class WarehouseBuild:
@@ -52,6 +81,20 @@ def stage_sources(store: TableStore, sources: Mapping[str, DataFrame]) -> dict[s
     return store.stage_all(checked)
 
 
+def _write_star(
+    store: TableStore, dims: Mapping[str, DataFrame], claims: DataFrame, units: DataFrame, remittances: DataFrame
+) -> dict[str, TableVersion]:
+    """Write the dimensions and then the fact that refers to them; nothing is committed."""
+    versions = store.write_all({name: dims[name] for name in DIMENSION_NAMES})
+    log.info("wrote dimensions %s", {name: v.row_count for name, v in versions.items()})
+    stored = {name: store.read_version(v) for name, v in versions.items()}
+    weighted = weighted_fact_rows(claims, units, remittances, **stored)
+    numbered = number_fact(weighted, scratch=store.staging_path("fact_numbering"))
+    versions["fact_claims"] = store.write(numbered, "fact_claims", commit=False)
+    log.info("wrote fact_claims with %d rows", versions["fact_claims"].row_count)
+    return versions
+
+
 def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], target: str, *, unique: bool = False) -> WarehouseBuild:
     """Rebuild the six star tables under ``target`` from the four sources.
 
@@ -65,22 +108,7 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
         staged = {name: snap for name, (snap, _) in staged_counts.items()}
         log.info("staged %s", {name: rows for name, (_, rows) in staged_counts.items()})
         dims = build_dimensions(staged[CLAIMS], staged[REMITTANCES], staged[FACILITIES], unique=unique)
-        versions = store.write_all({name: dims[name] for name in DIMENSION_NAMES})
-        log.info("wrote dimensions %s", {name: v.row_count for name, v in versions.items()})
-        stored = {name: store.read_version(v) for name, v in versions.items()}
-        weighted = weighted_fact_rows(
-            staged[CLAIMS],
-            claim_units(staged[CHARGES]),
-            claim_remittances(staged[REMITTANCES]),
-            stored["dim_provider"],
-            stored["dim_facility"],
-            stored["dim_patient"],
-            stored["dim_payer"],
-            stored["dim_date"],
-        )
-        numbered = number_fact(weighted, scratch=store.staging_path("fact_numbering"))
-        versions["fact_claims"] = store.write(numbered, "fact_claims", commit=False)
-        log.info("wrote fact_claims with %d rows", versions["fact_claims"].row_count)
+        versions = _write_star(store, dims, staged[CLAIMS], claim_units(staged[CHARGES]), claim_remittances(staged[REMITTANCES]))
         star = Star(**{name: store.read_version(versions[name]) for name in STAR_TABLES})
         checks = validate_star(star, staged[CLAIMS]).collect()
         log.info("checks %s", {f"{r.check}.{r.metric}": r.value for r in checks})
@@ -94,6 +122,56 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     return WarehouseBuild(tables, spark.createDataFrame(checks, "check string, metric string, value bigint"))
 
 
+def refresh_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], target: str, delivery: str) -> Star:
+    """Add a delivery of source rows to the star under ``target``; return the star over all rows delivered so far.
+
+    ``sources`` holds the new rows of all four sources, some of which may be empty.
+    The star has one facility and one patient row per key, and equals a full
+    rebuild, in whatever order and portions the rows arrive.
+
+    A delivery leaves behind its claims and facilities, and its charge lines and
+    remittances reduced to a row per claim, so those of earlier deliveries are not
+    read again. They become visible together with the six new tables, by one
+    commit. So a refresh that stops midway changes nothing, and a ``delivery``
+    that has been added is not added again. Names of deliveries consist of
+    letters, digits, ``-`` and ``_``. Refreshes of one target must not overlap, and
+    a full build into it is replaced by the next refresh.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
+        raise ValueError(f"not a name for a delivery: {delivery!r}")
+    store = TableStore(spark, target)
+    delivered = {name: v for name, v in store.current().items() if name.startswith(DELIVERED)}
+    if f"{DELIVERED}{CLAIMS}_{delivery}" in delivered:
+        log.info("delivery %s is in the star already", delivery)
+        return read_star(spark, target)
+    rows = {name: source(sources[name], name) for name in SOURCE_TABLES}
+    parts = {
+        CLAIMS: rows[CLAIMS].select(*REQUIRED_COLUMNS[CLAIMS]),
+        FACILITIES: rows[FACILITIES].select(*REQUIRED_COLUMNS[FACILITIES]),
+        CHARGES: claim_units(rows[CHARGES]),
+        REMITTANCES: remittance_rollup(rows[REMITTANCES]),
+        "payers": latest_payers(payer_attributes(rows[REMITTANCES])),
+    }
+    try:
+        new = store.write_all({f"{DELIVERED}{part}_{delivery}": df for part, df in parts.items()})
+        delivered |= new
+        so_far = {part: store.read_versions([v for n, v in delivered.items() if n.startswith(f"{DELIVERED}{part}_")]) for part in parts}
+        dims = {
+            "dim_date": dim_date(so_far[CLAIMS]),
+            "dim_provider": dim_provider(so_far[CLAIMS]),
+            "dim_facility": dim_facility(so_far[FACILITIES], unique=True),
+            "dim_patient": dim_patient(so_far[CLAIMS], unique=True),
+            "dim_payer": latest_payers(so_far["payers"]).select("dim_payer_id", "payer_name"),
+        }
+        units = so_far[CHARGES].groupBy("claimid").agg(F.sum("total_units").cast("decimal(38,0)").alias("total_units"))
+        versions = _write_star(store, dims, so_far[CLAIMS], units, settled(merged_rollups(so_far[REMITTANCES])))
+    finally:
+        store.drop_staging()
+    store.commit([*new.values(), *versions.values()])
+    log.info("added delivery %s to the star under %s", delivery, target)
+    return Star(**{name: store.read_version(versions[name]) for name in STAR_TABLES})
+
+
 def read_star(spark: SparkSession, target: str) -> Star:
     """The committed star under ``target``."""
     store = TableStore(spark, target)
@@ -112,6 +190,12 @@ def register_star(spark: SparkSession, target: str) -> Star:
     return star
 
 
+def query_star(spark: SparkSession, target: str, query: str) -> DataFrame:
+    """The result of a SQL query over the committed tables under ``target``, which it calls by their plain names."""
+    register_star(spark, target)
+    return spark.sql(query)
+
+
 def publish_dashboard(spark: SparkSession, target: str, year: int = 2022) -> DataFrame:
     """Compute the six dashboard reports from the committed star and replace their tables together.
 

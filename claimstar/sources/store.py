@@ -124,6 +124,11 @@ class TableStore:
         """The rows of one stored version, committed or not."""
         return read_parquet(self.spark, version.path, version.schema)
 
+    def read_versions(self, versions: list[TableVersion]) -> DataFrame:
+        """The rows of several stored versions with the same schema, read as one table."""
+        schema = StructType.fromJson(json.loads(versions[0].schema))
+        return self.spark.read.schema(schema).parquet(*(v.path for v in versions))
+
     def read(self, name: str) -> DataFrame:
         """The committed version of table ``name``."""
         versions = self.current()

@@ -148,6 +148,24 @@ SCHEMAS = {
         "num_reversed bigint, reversed_amount decimal(28,2)"
     ),
     "remittance_lag": "lag_bucket string, num_claims bigint",
+    "billed_paid_adjusted_cube": (
+        "billed_year int, region string, payer_name string, num_claims bigint, "
+        "total_charges decimal(28,2), total_paid decimal(38,2), total_adjusted decimal(38,2)"
+    ),
+    "charges_by_revenue_code": (
+        "revenue_code string, num_lines bigint, total_charges decimal(28,2), "
+        "median_charge decimal(18,2), p90_charge decimal(18,2)"
+    ),
+    "open_balances": (
+        "claimid bigint, totalcharges decimal(18,2), total_paid decimal(28,2), "
+        "total_adjusted decimal(28,2), balance decimal(30,2)"
+    ),
+    "patient_identities": "patient_key string, person_id string",
+    "payment_run_off": (
+        "billed_year int, billed_quarter int, quarters_later int, paid decimal(28,2), cumulative_paid decimal(38,2)"
+    ),
+    "quarantine_source_rows": "source_table string, outcome string, row_count bigint",
+    "query_star_by_name": "provider_taxonomy string, num_claims bigint, total_charges decimal(28,2)",
     "report_totals_gap": (
         "fact_total_paid decimal(38,2), report_total_paid decimal(38,2), "
         "fact_total_charges decimal(38,2), report_total_charges decimal(38,2)"

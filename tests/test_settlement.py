@@ -1,11 +1,11 @@
-"""Denials, reversals and remittance lags against rows worked out by hand. All rows are made up for the tests."""
+"""Denials, lags, open balances and payments over time against rows worked out by hand. All rows are made up for the tests."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
-from claimstar.plans.settlement import denial_and_reversal_counts, remittance_lag
+from claimstar.plans.settlement import denial_and_reversal_counts, open_balances, payment_run_off, remittance_lag
 
 REMITTANCES = (
     "claimid bigint, eobpayerid string, eobpayername string, paidamount decimal(18,2), "
@@ -77,3 +77,52 @@ def test_lag_runs_from_first_billing_to_latest_readable_time(spark):
     assert _rows(remittance_lag(claims, remittances)) == expected
     assert _rows(remittance_lag(claims.union(claims), remittances.union(remittances))) == expected
     assert remittance_lag(claims.limit(0), remittances).count() == 0
+
+
+def test_open_balances_use_the_latest_claim_and_every_remittance(spark):
+    claims = [
+        (1, date(2022, 1, 1), D("100.00")),
+        (1, date(2022, 2, 1), D("80.00")),  # the correction counts
+        (2, date(2022, 1, 1), D("50.00")),
+        (3, date(2022, 1, 1), D("50.00")),
+        (4, date(2022, 1, 1), None),
+        (5, date(2022, 1, 1), D("0.00")),
+        (6, date(2022, 1, 1), D("-5.00")),
+        (None, date(2022, 1, 1), D("9.00")),
+    ]
+    payment = (1, D("30.00"), D("5.00"))
+    remittances = [payment, payment, (1, D("-10.00"), None), (2, D("40.00"), D("10.00")), (3, D("60.00"), None), (7, D("1.00"), None)]
+    claims = spark.createDataFrame(claims, "claimid bigint, importdate date, totalcharges decimal(18,2)")
+    claims = claims.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS billeddate")
+    remittances = spark.createDataFrame(remittances, "claimid bigint, paidamount decimal(18,2), totaladjustmentamount decimal(18,2)")
+    assert _rows(open_balances(claims, remittances)) == {
+        (1, D("80.00"), D("50.00"), D("10.00"), D("20.00")),
+        (3, D("50.00"), D("60.00"), D("0.00"), D("-10.00")),
+        (4, None, D("0.00"), D("0.00"), None),
+        (6, D("-5.00"), D("0.00"), D("0.00"), D("-5.00")),
+    }
+    assert open_balances(claims.limit(0), remittances).count() == 0
+
+
+def test_payments_add_up_from_the_quarter_of_the_first_billing(spark):
+    claims = [(1, datetime(2021, 12, 31)), (1, datetime(2022, 5, 1)), (2, datetime(2021, 10, 1)), (3, datetime(2022, 1, 1)), (4, None)]
+    early = (1, "Y", "N", D("10.00"), "2021-12-31 23:59:59", "1")
+    remittances = [
+        early,
+        early,
+        (2, "Y", "N", D("5.00"), "2022-01-01", "1"),
+        (2, "Y", "N", D("-2.00"), "2023-01-01", "22"),
+        (3, "Y", "N", D("7.00"), "2021-12-31", "1"),
+        (3, "Y", "N", None, "2022-04-01", "1"),
+        (3, "Y", "N", D("9.00"), "04/01/2022", "1"),
+        (4, "Y", "N", D("9.00"), "2022-01-01", "1"),
+        (5, "Y", "N", D("9.00"), "2022-01-01", "1"),
+    ]
+    found = payment_run_off(spark.createDataFrame(claims, CLAIMS), spark.createDataFrame(remittances, REMITTANCES))
+    assert _rows(found) == {
+        (2021, 4, 0, D("20.00"), D("20.00")),
+        (2021, 4, 1, D("5.00"), D("25.00")),
+        (2021, 4, 5, D("-2.00"), D("23.00")),
+        (2022, 1, -1, D("7.00"), D("7.00")),
+        (2022, 1, 1, None, D("7.00")),
+    }
