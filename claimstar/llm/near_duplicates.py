@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimstar.llm.common import ADDRESS, addressed, on_disk, read_documents, store_scratch, without_rows
-from claimstar.llm.components import components
+from claimstar.operators import components
 
 #: Fingerprints a leaf should hold, and the most that are compared at once.
 LEAF, BLOCK = 2048, 8192

@@ -24,7 +24,7 @@ from claimstar.llm import (
     secrets,
 )
 from claimstar.llm.common import read_documents, tokenizer_file
-from claimstar.llm.components import components
+from claimstar.operators import components
 
 
 @pytest.fixture(scope="module")
