@@ -3,8 +3,9 @@
 Every three consecutive lines form a window. A window that occurs more than once
 in the whole corpus is kept where it occurs first, by document id and line; its
 later occurrences are removed. Windows overlap, so the lines they cover are merged
-and a repeated passage of any length goes as a whole. Single repeated lines, such
-as headings, stay.
+and a repeated passage of any length goes as a whole. A text of one or two lines is one
+window, so it goes if an earlier text consists of the same lines. Inside longer
+texts, one or two repeated lines, such as headings, stay.
 """
 
 from __future__ import annotations
@@ -32,10 +33,9 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
     don't count in the comparison. The lines of a first occurrence stay even where
     a later occurrence overlaps them, so every passage stays somewhere.
 
-    A null text stays null; a text of fewer than three lines stays as it is. Rows
-    without an id come after the others; rows with the same id are ordered by
-    their place in the table, so of repeated rows the first stays whole. Other
-    columns are carried along whatever they are called.
+    A null text stays null. Rows without an id come after the others; rows with
+    the same id are ordered by their place in the table, so of repeated rows the
+    first stays whole. Other columns are carried along whatever they are called.
     """
     rows = addressed(on_disk(docs))
     split = F.split(F.col("doc")[text].cast("string"), "\n")
@@ -45,16 +45,17 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
 
     def window(i: Column) -> Column:
         shown = [F.get("lines", i + k) for k in range(WINDOW)]
+        # Texts of fewer lines have nulls here, which the hashes skip.
         texts = [line["text"] for line in shown]
         # Two hashes make 128 bits, which keeps different windows apart in corpora of any size.
         return F.struct(
             F.xxhash64(*texts).alias("h1"),
             F.xxhash64(F.lit("window"), *reversed(texts)).alias("h2"),
-            F.array(*(line["line"] for line in shown)).alias("covered"),
+            F.array_compact(F.array(*(line["line"] for line in shown))).alias("covered"),
         )
 
-    fits = lines.where(F.size("lines") >= WINDOW)
-    windows = fits.select("at", F.explode(F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW), window)).alias("w"))
+    last = F.greatest(F.size("lines") - WINDOW, F.lit(0))
+    windows = lines.where(F.size("lines") > 0).select("at", F.explode(F.transform(F.sequence(F.lit(0), last), window)).alias("w"))
     windows = store_scratch(windows.select("at", "w.*"), "line-windows")
 
     place = F.struct("at", "covered")

@@ -144,6 +144,12 @@ def test_repeated_passages_go_where_they_occur_again(spark, odd):
     assert repeated_lines.remove_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_repeated_texts_of_one_or_two_lines_go(spark):
+    docs = made(spark, "one", " one", "two\n\nlines", "two\nlines ", "one\ntwo\nlines", "two")
+    found = {row.doc.doc_id: row.cleaned for row in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert found == {1: "one", 2: "", 3: "two\n\nlines", 4: "", 5: "one\ntwo\nlines", 6: "two"}
+
+
 def test_packing_returns_every_token_once(spark, tables, texts, odd):
     content = tokenizer_file("byte_bpe_50k.json")
     tokenizer, pieces, windows = Tokenizer.from_str(content), defaultdict(list), Counter()
