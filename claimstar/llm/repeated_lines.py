@@ -30,8 +30,9 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
     """Each row packed as ``doc``, with ``cleaned`` (the text that stays), ``n_lines`` and ``removed`` line ranges.
 
     Lines without a word are left out of windows and stay. Blanks around a line
-    don't count in the comparison. The lines of a first occurrence stay even where
-    a later occurrence overlaps them, so every passage stays somewhere.
+    don't count in the comparison. Where a window's later occurrence overlaps its
+    first, the lines they share stay. A line only goes if an equal one comes before
+    it, so every line stays somewhere.
 
     A null text stays null. Rows without an id come after the others; rows with
     the same id are ordered by their place in the table, so of repeated rows the
@@ -60,18 +61,15 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
 
     place = F.struct("at", "covered")
     repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    found = windows.join(repeated, ["h1", "h2"])
-    is_first = place == F.col("first")
+    later = windows.join(repeated, ["h1", "h2"]).where(place != F.col("first"))
     none = F.array().cast("array<int>")
-    covered = found.groupBy("at").agg(
-        F.flatten(F.collect_set(F.when(~is_first, F.col("covered")))).alias("later"),
-        F.flatten(F.collect_set(F.when(is_first, F.col("covered")))).alias("first"),
-    )
-    removed = covered.select(
+    shared = F.when(F.col("at") == F.col("first.at"), F.col("first.covered")).otherwise(none)
+    gone = later.select("at", F.array_except("covered", shared).alias("gone")).groupBy("at").agg(F.collect_set("gone").alias("gone"))
+    removed = gone.select(
         F.col("at.file").alias("file"),
         F.col("at.position").alias("position"),
-        F.array_sort(F.array_except("later", F.coalesce("first", none))).alias("gone"),
-    ).where(F.size("gone") > 0)
+        F.array_sort(F.array_distinct(F.flatten("gone"))).alias("gone"),
+    )
 
     joined = rows.join(removed, list(ADDRESS), "left").withColumn("gone", F.coalesce("gone", none))
     stays = F.filter(split, lambda line, i: ~F.array_contains("gone", i))

@@ -150,6 +150,12 @@ def test_repeated_texts_of_one_or_two_lines_go(spark):
     assert found == {1: "one", 2: "", 3: "two\n\nlines", 4: "", 5: "one\ntwo\nlines", 6: "two"}
 
 
+def test_repeated_lines_go_even_where_a_new_passage_begins_with_them(spark):
+    docs = made(spark, "a\nb\nc", "a\nb\nc\nx\ny", "c\nx\ny")
+    found = {row.doc.doc_id: row.cleaned for row in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert found == {1: "a\nb\nc", 2: "x\ny", 3: ""}
+
+
 def test_packing_returns_every_token_once(spark, tables, texts, odd):
     content = tokenizer_file("byte_bpe_50k.json")
     tokenizer, pieces, windows = Tokenizer.from_str(content), defaultdict(list), Counter()
