@@ -43,9 +43,35 @@ _PATTERNS = {
     "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
-    "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b"),
     "ssn": re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
 }
+#: Countries by the length of their bank account numbers (IBAN).
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNT = re.compile(r"\b([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+#: What follows the check digits, by country; for other countries, all that can belong to a number.
+_ACCOUNT_REST = {
+    country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}\b") for length, countries in ACCOUNT_LENGTHS.items() for country in countries.split()
+}
+_ANY_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}\b")
 _CONTEXT = {kind: re.compile(words, re.IGNORECASE) for kind, words in CONTEXT.items()}
 
 
@@ -69,7 +95,6 @@ _HOLDS = {
     "ip": lambda x: all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in x.split(".")),
     "card": lambda x: 14 <= len(_digits(x)) <= 19 and luhn(_digits(x)),
     "phone": lambda x: 10 <= len(_digits(x)) <= 15,
-    "iban": mod97,
     "ssn": lambda x: x[:3] not in ("000", "666") and x[0] != "9",
 }
 
@@ -88,11 +113,22 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers from left to right; capitals and digits that follow a number don't belong to it."""
+    at = 0
+    while start := _ACCOUNT.search(text, at):
+        at = start.end()
+        rest = _ACCOUNT_REST.get(start[1], _ANY_REST).match(text, at)
+        if rest and mod97(start[0] + rest[0]):
+            at = rest.end()
+            yield start.start(), at
+
+
 def personal_spans(text: str | None) -> list[dict]:
     """All confirmed spans of a text, by start and then kind; positions count code points, the end is exclusive."""
     if not text:
         return []
-    found = [("email", *span) for span in _emails(text)]
+    found = [("email", *span) for span in _emails(text)] + [("iban", *span) for span in _accounts(text)]
     for kind, pattern in _PATTERNS.items():
         found += [(kind, *m.span()) for m in pattern.finditer(text) if _HOLDS[kind](m[0])]
     spans = []

@@ -219,6 +219,13 @@ def test_personal_data_is_found_confirmed_and_masked(spark, odd):
     assert masked.columns == odd.columns and sorted(map(str, masked.collect())) == sorted(map(str, odd.collect()))
 
 
+def test_bank_accounts_end_where_their_country_says():
+    # These account numbers are published examples, and the text around them is made up for this test.
+    text = "IBAN GB82 WEST 1234 5698 7654 32 BIC ABCDEF, REF AB12 3456 DE89 3704 0044 0532 0130 00 EUR 50, NO9386011117947 OSLO"
+    assert personal_data.masked(text) == "IBAN <iban> BIC ABCDEF, REF AB12 3456 <iban> EUR 50, <iban> OSLO"
+    assert personal_data.masked("IBAN GB83 WEST 1234 5698 7654 32 BIC") == "IBAN GB83 WEST 1234 5698 7654 32 BIC"
+
+
 def test_licences_of_notices_and_directories(spark, odd):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
