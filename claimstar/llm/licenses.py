@@ -1,7 +1,8 @@
 """Licences of files: notices matched to templates, and inheritance from directories.
 
-A passage that may state a licence is either a line that speaks of licences,
-copyright or warranty, or the whole text of a file named like a licence file.
+A passage that may state a licence is a line that speaks of licences, copyright or
+warranty, a block of such lines with little between them, as notices are often
+wrapped, or the whole text of a file named like a licence file.
 Equal passages are compared once. Each becomes a sparse vector of its terms,
 weighted by how rare they are among all such passages, and takes the licence of
 the template with the highest cosine, if that is high enough. A file without a
@@ -16,6 +17,54 @@ from pyspark.sql import functions as F
 
 from claimstar.llm.common import ADDRESS, addressed, on_disk, store_scratch
 
+
+
+def _gnu(name: str, version: str, work: str = "program") -> tuple[str, ...]:
+    """How files state a licence of the GNU family; its members differ in a word or a number."""
+    terms = (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+    warranty = (
+        f"This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        f"warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details."
+    )
+    return (
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"Released under the GNU {name}, version {version}.",
+        f"GNU {name} Version {version}",
+        terms,
+        f"{terms} {warranty}",
+    )
+
+
+def _creative_commons(kind: str, words: str) -> tuple[str, ...]:
+    return (
+        f"Licensed under CC {kind} 4.0.",
+        f"This work is licensed under a Creative Commons {words} 4.0 International License.",
+    )
+
+
+_BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_BSD_3 = (
+    f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; "
+    "LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+    "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS "
+    "SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
 #: How files state common licences: short notices, headers of source files and openings of licence texts.
 TEMPLATES = {
     "MIT": (
@@ -29,32 +78,43 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
     ),
-    "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+    "BSD-2-Clause": ("Released under the BSD 2-Clause License.", _BSD_2, f"{_BSD_2} {_BSD_DISCLAIMER}"),
+    "BSD-3-Clause": ("Released under the BSD 3-Clause License.", _BSD_3, f"{_BSD_3} {_BSD_DISCLAIMER}"),
+    "ISC": (
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License",
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+        "and transmit the Software",
     ),
-    "LGPL-3.0": ("Released under the GNU Lesser General Public License, version 3.",),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
     "MPL-2.0": (
         "Released under the Mozilla Public License, version 2.0.",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "EPL-2.0": (
+        "Released under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
     ),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+#: Lines that speak of licences belong to one block if they are at most this many lines apart.
+BLOCK_REACH = 5
 LEAST_COSINE = 0.6
-SPEAKS_OF_LICENCES = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut"
+SPEAKS_OF_LICENCES = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut|terms of|version [0-9]"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 _TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 
@@ -116,11 +176,17 @@ def find_licenses(files: DataFrame, *, path: str = "path", text: str = "text", t
     rows = addressed(on_disk(files))
     where, whole = F.col("doc")[path].cast("string"), F.col("doc")[text].cast("string")
     is_licence = F.coalesce(F.regexp_like(F.regexp_extract(where, r"[^/]*$", 0), F.lit(LICENCE_FILE)), F.lit(False))
-    lines = F.filter(F.split(whole, "\n"), lambda line: F.regexp_like(line, F.lit(SPEAKS_OF_LICENCES)))
-    stated = F.when(is_licence, F.array_union(lines, F.array(whole))).otherwise(lines)
+    split = rows.select(*ADDRESS, F.split(whole, "\n").alias("lines"), F.when(is_licence, whole).alias("whole"))
+    speaks = F.transform("lines", lambda line, i: F.when(F.regexp_like(line, F.lit(SPEAKS_OF_LICENCES)), i))
+    split = split.withColumn("speaking", F.array_compact(speaks))
+    starts = F.filter("speaking", lambda n, i: F.coalesce(n - F.get("speaking", i - 1) > BLOCK_REACH, F.lit(True)))
+    ends = F.filter("speaking", lambda n, i: F.coalesce(F.get("speaking", i + 1) - n > BLOCK_REACH, F.lit(True)))
+    block = lambda b: F.array_join(F.slice("lines", b["start"] + 1, b["end"] - b["start"] + 1), "\n")
+    blocks = F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), block)
+    stated = F.concat(F.transform("speaking", lambda n: F.get("lines", n)), blocks, F.array_compact(F.array("whole")))
     # A line's blanks and case make no difference, so that more passages are equal.
     alike = F.transform(stated, lambda line: F.lower(F.btrim(line)))
-    passages = rows.select(*ADDRESS, F.explode(F.array_distinct(alike)).alias("passage"))
+    passages = split.select(*ADDRESS, F.explode(F.array_distinct(alike)).alias("passage"))
     passages = store_scratch(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))), "licence-passages")
     distinct = passages.groupBy("digest").agg(F.min("passage").alias("passage"), F.count("*").alias("n"))
     own = passages.drop("passage").join(match_templates(distinct, templates), "digest").groupBy(*ADDRESS).agg(F.max(F.struct("cosine", "licence")).alias("own"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -156,6 +157,22 @@ def test_repeated_lines_go_even_where_a_new_passage_begins_with_them(spark):
     assert found == {1: "a\nb\nc", 2: "x\ny", 3: ""}
 
 
+def test_each_licence_header_gets_its_own_name(spark):
+    gpl_2 = (
+        "/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as\n"
+        " * published by the Free Software Foundation; either version 2 of the\n * License, or (at your option) any later version. */\nint x;"
+    )
+    headers = [("GPL-2.0", gpl_2), ("GPL-3.0", gpl_2.replace("version 2", "version 3"))]
+    headers += [("AGPL-3.0", headers[1][1].replace("GNU General", "GNU Affero General"))]
+    for licence, texts in licenses.TEMPLATES.items():
+        headers += [(licence, text) for text in texts]
+        headers += [(licence, "\n".join(f"# {line}" for line in textwrap.wrap(text, 72)) + "\nprint(1)") for text in texts]
+    files = [(f"{i}/a.py", text, licence) for i, (licence, text) in enumerate(headers)]
+    found = licenses.find_licenses(spark.createDataFrame(files, "path string, text string, expected string")).collect()
+    assert len(found) == len(files)
+    assert [(row.doc.expected, row.licence, row.doc.text) for row in found if row.licence != row.doc.expected] == []
+
+
 def test_packing_returns_every_token_once(spark, tables, texts, odd):
     content = tokenizer_file("byte_bpe_50k.json")
     tokenizer, pieces, windows = Tokenizer.from_str(content), defaultdict(list), Counter()
