@@ -24,7 +24,7 @@ from claimstar.llm.common import read_documents
 
 #: N-gram lengths, and the number of cells their hashes share.
 NGRAMS, CELLS = (1, 2, 3), 1 << 16
-#: About how many labelled documents the classifiers learn from; which ones follows from a hash of their text.
+#: About how many distinct texts of each language the classifiers learn from at most; which ones follows from their hash.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 #: N-grams after which more of them hardly make a text's evidence stronger, as they depend on each other.
@@ -83,14 +83,17 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, *, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit the bit classifiers on about ``rows`` of the labelled documents; those without text or label don't count.
+    """Fit the bit classifiers on the distinct labelled texts, of each language about ``rows`` at most.
 
-    The sample is the same in every run. The driver receives one count for each
+    Languages with fewer texts give all of them, so rare ones are learned from
+    tables of any size. Rows without text or label don't count. The sample is the same in every run. The driver receives one count for each
     language and n-gram cell.
     """
     given = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).dropna()
-    share = min(1.0, rows / max(1, given.count()))
-    sample = given.where(F.xxhash64("text", F.lit("sample")) < F.lit(-(2**63) + int(share * (2**64 - 1)) if share < 1 else 2**63 - 1))
+    shares = given.groupBy("lang").agg((F.lit(rows) / F.approx_count_distinct("text", 0.02)).alias("share"))
+    place = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    # There is one share for each language.
+    sample = given.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text").distinct()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

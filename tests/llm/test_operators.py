@@ -125,6 +125,12 @@ def test_languages_of_held_out_documents(spark, data_root, odd):
     assert {row.language for row in language.identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    texts = [(f"the house number {i:b}", "en") for i in range(3000)] + [("das Haus", "de"), ("ein Baum", "de")] + [("la maison", "fr")] * 2000
+    model = language.train(spark.createDataFrame(texts, "text string, lang string"), rows=20)
+    assert model.languages == ["de", "en", "fr"]
+
+
 def test_secrets_and_their_ledger(spark, odd, scratch):
     # The secrets are made up for this test.
     docs = made(spark, "é token = \"abc123xyz\" secret:abc", "AKIA" + "Q7" * 9, "ab" * 12 + " " + "ab" * 11, "token=a")
