@@ -9,11 +9,25 @@ session's checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimstar.plans import charges, checks, diagnostics, patients, quarantine, reports, rollups, settlement, warehouse
+from claimstar.plans import (
+    charges,
+    checks,
+    diagnostics,
+    patients,
+    payers,
+    providers,
+    quarantine,
+    repeat_billing,
+    reports,
+    rollups,
+    settlement,
+    warehouse,
+)
 from claimstar.plans import dimensions as dims
 from claimstar.plans.fact import Star, build_star
 from claimstar.sources import (
@@ -27,7 +41,8 @@ from claimstar.sources import (
     read_sources,
     scratch_path,
 )
-from claimstar.streaming import current_remittance_totals, start_remittance_totals
+from claimstar.streaming import current_remittance_totals, start_late_payment_alerts, start_remittance_totals
+from claimstar.streaming import late_payment_alerts as alerts_on
 
 
 def _star(spark: SparkSession, source_dir: str, *, numbered: bool = False, **options) -> Star:
@@ -94,18 +109,30 @@ def publish_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.publish_dashboard(spark, target)
 
 
+def _stream_of(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
+    """The folder and the file names from which a source table can be read as a stream."""
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    # A stream reads folders. A table stored as a single file is picked from the folder around it.
+    is_file = any(unquote(f).endswith(f"/{name}.parquet") for f in spark.read.parquet(path).inputFiles())
+    return (source_dir, f"{name}.parquet") if is_file else (path, "*.parquet")
+
+
 def remittance_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the remittances through the running totals into a scratch target; the current totals."""
     target = scratch_path(spark, "remittance-totals")
-    table = f"{REMITTANCES}.parquet"
-    path = f"{source_dir.rstrip('/')}/{table}"
-    # A stream reads folders. A table stored as a single file is picked from the folder around it.
-    is_file = any(unquote(f).endswith(f"/{table}") for f in spark.read.parquet(path).inputFiles())
-    query = start_remittance_totals(spark, source_dir if is_file else path, target, file_pattern=table if is_file else "*.parquet")
-    query.awaitTermination()
+    folder, pattern = _stream_of(spark, source_dir, REMITTANCES)
+    start_remittance_totals(spark, folder, target, file_pattern=pattern).awaitTermination()
     return current_remittance_totals(spark, target)
 
 
+def late_payment_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream claims and remittances into alerts; the claims without payment information 90 days after billing at the end of 2023."""
+    target = scratch_path(spark, "late-payments")
+    claims, remittances = _stream_of(spark, source_dir, CLAIMS), _stream_of(spark, source_dir, REMITTANCES)
+    start_late_payment_alerts(spark, claims, remittances, target).awaitTermination()
+    return alerts_on(spark, target, date(2023, 12, 31))
+
+
 # Checks ----------------------------------------------------------------------
 
 
@@ -427,3 +454,41 @@ def patient_identities(spark: SparkSession, source_dir: str) -> DataFrame:
 def billed_paid_adjusted_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed, paid and adjusted amounts by billing year, region and payer, with every subtotal."""
     return reports.billed_paid_adjusted_cube(_star(spark, source_dir, unique=True))
+
+
+def provider_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of a provider's physician numbers and specialty, with the claims billed while it was valid."""
+    claims = read_sources(spark, source_dir, [CLAIMS])[CLAIMS]
+    return providers.write_provider_history(spark, claims, scratch_path(spark, "provider-history")).versions
+
+
+def repeat_billing_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of claims that may bill the same care twice, for review before payment."""
+    return repeat_billing.repeat_billing_candidates(read_sources(spark, source_dir, [CLAIMS])[CLAIMS])
+
+
+def reversal_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each reversed remittance the payment it takes back."""
+    return settlement.reversal_matches(read_sources(spark, source_dir, [REMITTANCES])[REMITTANCES])
+
+
+def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's claims grouped into episodes of care."""
+    s = read_sources(spark, source_dir, [CLAIMS, CHARGES])
+    return patients.care_episodes(s[CLAIMS], s[CHARGES])
+
+
+def payer_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payer names that are probably spellings of one name, which the payer reports count apart."""
+    return payers.payer_name_variants(read_sources(spark, source_dir, [REMITTANCES])[REMITTANCES])
+
+
+def revenue_code_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue codes that are often billed together on one claim."""
+    return charges.revenue_code_sets(read_sources(spark, source_dir, [CHARGES])[CHARGES])
+
+
+def patients_by_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many different patients were billed in any span of months, estimated from small stored summaries."""
+    claims = read_sources(spark, source_dir, [CLAIMS])[CLAIMS]
+    return patients.patients_by_any_period(patients.write_patient_summaries(spark, claims, scratch_path(spark, "patient-summaries")))

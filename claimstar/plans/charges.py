@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions import trimmed
 
 # Width of the bands in which charges are counted first. A band has at most a hundred distinct amounts per unit.
 BAND = 1000
+# Share of the claims that must have a set of codes for it to be listed.
+SUPPORT = Fraction(2, 100)
+
+
+def revenue_code() -> Column:
+    """The revenue code without blanks around it and with leading zeros to four characters; NULL if there is none."""
+    code = F.nullif(trimmed("revenuecode"), F.lit(""))
+    return F.when(F.length(code) < 4, F.lpad(code, 4, "0")).otherwise(code)
 
 
 def charges_by_revenue_code(charges: DataFrame) -> DataFrame:
@@ -22,8 +33,7 @@ def charges_by_revenue_code(charges: DataFrame) -> DataFrame:
     first among bands of amounts and then within a band, so that not even a code
     with most of the lines has its distinct amounts sorted in one task.
     """
-    code = F.nullif(trimmed("revenuecode"), F.lit(""))
-    code = F.coalesce(F.when(F.length(code) < 4, F.lpad(code, 4, "0")).otherwise(code), F.lit("unknown"))
+    code = F.coalesce(revenue_code(), F.lit("unknown"))
     amounts = charges.groupBy(code.alias("revenue_code"), "charges").agg(F.count(F.lit(1)).alias("_lines"))
     amounts = amounts.withColumn("_band", F.floor(F.col("charges") / BAND))
 
@@ -50,3 +60,21 @@ def charges_by_revenue_code(charges: DataFrame) -> DataFrame:
     return totals.join(levels, "revenue_code", "left").select(
         "revenue_code", "num_lines", "total_charges", "median_charge", "p90_charge"
     )
+
+
+def revenue_code_sets(charges: DataFrame, *, support: Fraction = SUPPORT) -> DataFrame:
+    """Sets of two or more revenue codes that at least a share of the claims with a code have on their lines.
+
+    Codes are made equal as in :func:`charges_by_revenue_code`; lines without a claim
+    or a code don't count, repeated ones count once. Lines are reduced to a claim's distinct codes
+    before any set is formed, and only sets whose parts are all frequent are ever counted.
+    """
+    lines = charges.select("claimid", revenue_code().alias("code")).where("claimid is not null and code is not null")
+    claims = lines.distinct().groupBy("claimid").agg(F.collect_list("code").alias("codes"))
+    total = claims.count()
+    # The search takes the share as a floating-point number; the exact one is applied to its result.
+    found = FPGrowth(itemsCol="codes", minSupport=float(support) * (1 - 1e-9)).fit(claims).freqItemsets
+    often = found.where((F.size("items") > 1) & (support.denominator * F.col("freq") >= support.numerator * total))
+    return often.select(
+        F.array_join(F.array_sort("items"), ",").alias("revenue_codes"), F.size("items").alias("num_codes"), F.col("freq").alias("num_claims")
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimstar.functions import count_where, iso_timestamp
+from claimstar.operators import running
 from claimstar.plans.dimensions import dim_payer
 from claimstar.plans.rollups import latest_claim_version
 
@@ -110,3 +111,53 @@ def payment_run_off(claims: DataFrame, remittances: DataFrame) -> DataFrame:
         "paid",
         F.sum("paid").over(so_far).cast("decimal(38,2)").alias("cumulative_paid"),
     )
+
+
+def reversal_matches(remittances: DataFrame) -> DataFrame:
+    """For each reversal the payment it takes back, if one is left.
+
+    Reversals are taken in order of time, and each takes back the latest payment to
+    the same claim and payer that came before it and still stands; at equal times
+    smaller amounts are reversed first and larger payments taken first. Reversals and payments
+    without a readable time match nothing. Repeated rows count once.
+
+    So payments and reversals pair up like brackets. The number of payments that
+    stand tells at which level a payment is put down, and a reversal takes one from the top
+    level. At each level payments and reversals take turns, so the first payment
+    belongs to the first reversal there, and so on.
+    """
+    rows = remittances.where(F.col("claimid").isNotNull()).distinct()
+    reversal = F.coalesce(F.col("claimstatuscode") == REVERSED, F.lit(False))
+    rows = rows.withColumns({"_time": iso_timestamp("lastmodifieddate"), "_reversal": reversal}).where("_reversal or paidamount > 0")
+    event = F.struct("_time", "_reversal", F.col("paidamount").isNull().alias("_no_amount"), "paidamount", *remittances.columns)
+    events = rows.where(F.col("_time").isNotNull()).select(
+        "claimid",
+        F.coalesce(F.concat(F.lit("="), "eobpayerid"), F.lit("")).alias("_payer"),
+        (12 * F.year("_time") + F.month("_time")).alias("_month"),
+        "_reversal",
+        F.struct("_time", F.col("paidamount").alias("_amount"), "eobpayerid").alias("_row"),
+        event.alias("_order"),
+    )
+    group, step = ["claimid", "_payer"], F.when(F.col("_reversal"), -1).otherwise(1)
+    in_time = {"part": "_month", "order": ["_order"]}
+    standing = running(events, group, name="_sum", value=step, **in_time)
+    # Reversals that find no payment lower the ground on which later payments are put down.
+    grounded = running(standing, group, name="_ground", value=F.col("_sum") - step, how="min", **in_time)
+    levels = grounded.withColumn("_level", F.greatest(F.col("_sum"), F.col("_sum") - step) - F.col("_ground"))
+    turns = running(levels.where("_level > 0"), [*group, "_level"], name="_turn", value=F.when(F.col("_reversal"), 0).otherwise(1), **in_time)
+    pairs = turns.groupBy(*group, "_level", "_turn").agg(
+        F.max(F.when(F.col("_reversal"), F.col("_row"))).alias("_row"), F.max(F.when(~F.col("_reversal"), F.col("_row"))).alias("_payment")
+    )
+    unreadable = rows.where("_reversal and _time is null").select(
+        "claimid", F.struct("_time", F.col("paidamount").alias("_amount"), "eobpayerid").alias("_row")
+    )
+    found = pairs.where(F.col("_row").isNotNull()).select("claimid", "_row", "_payment")
+    found = found.unionByName(levels.where("_level = 0").select("claimid", "_row"), True).unionByName(unreadable, True)
+    return found.select(
+        "claimid",
+        "_row.eobpayerid",
+        F.col("_row._time").alias("reversal_time"),
+        F.col("_row._amount").alias("reversed_amount"),
+        F.col("_payment._time").alias("payment_time"),
+        F.col("_payment._amount").alias("payment_amount"),
+    )

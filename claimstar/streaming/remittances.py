@@ -98,21 +98,30 @@ def _newest_base(spark: SparkSession, target: str):
     return bases.orderBy(F.desc("batch_id"), F.asc("path")).first()
 
 
+def batch_markers(spark: SparkSession, target: str) -> DataFrame | None:
+    """The attempts of every batch that were written whole, or None before the first one."""
+    return _read_or_none(lambda: spark.read.schema(MARKER_SCHEMA).json(f"{target}/_batches/*"))
+
+
+def committed_changes(spark: SparkSession, target: str, markers: DataFrame, schema: str) -> DataFrame:
+    """The rows of one written attempt of each batch in ``markers``, with their ``batch_id``."""
+    changes = spark.read.schema(f"{schema}, attempt string, batch_id bigint").parquet(f"{target}/changes")
+    chosen = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return changes.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
 def current_remittance_totals(spark: SparkSession, target: str) -> DataFrame:
     """Per claim, the totals of the newest committed batch that changed it (or of the newest base)."""
     base = _newest_base(spark, target)
-    markers = _read_or_none(lambda: spark.read.schema(MARKER_SCHEMA).json(f"{target}/_batches/*"))
+    markers = batch_markers(spark, target)
     parts = []
     if base is not None:
         base_rows = spark.read.schema(RESULT_SCHEMA).parquet(base.path)
         parts.append(base_rows.withColumn("batch_id", F.lit(base.batch_id).cast("long")))
     if markers is not None:
-        changes = spark.read.schema(f"{RESULT_SCHEMA}, attempt string, batch_id bigint").parquet(f"{target}/changes")
         if base is not None:
             markers = markers.where(F.col("batch_id") > base.batch_id)
-        chosen = markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        committed = changes.join(chosen, ["batch_id", "attempt"], "left_semi")
-        parts.append(committed.select(*RESULT_COLUMNS, "batch_id"))
+        parts.append(committed_changes(spark, target, markers, RESULT_SCHEMA).select(*RESULT_COLUMNS, "batch_id"))
     if not parts:
         return spark.createDataFrame([], RESULT_SCHEMA)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -122,7 +131,7 @@ def current_remittance_totals(spark: SparkSession, target: str) -> DataFrame:
 
 def compact_remittance_totals(spark: SparkSession, target: str) -> int | None:
     """Write the current totals as a base covering every committed batch; returns that batch id."""
-    markers = _read_or_none(lambda: spark.read.schema(MARKER_SCHEMA).json(f"{target}/_batches/*"))
+    markers = batch_markers(spark, target)
     if markers is None:
         return None
     upto = markers.agg(F.max("batch_id")).first()[0]
