@@ -9,6 +9,7 @@ is read again.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +61,35 @@ def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select(*ADDRESS), list(ADDRESS), "left_anti").select("doc.*")
 
 
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, even where ``use`` looks at it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def sums_before(numbers: Column) -> Column:
+    """For each number of an array, the sum of those before it.
+
+    Appending to an array copies it, so a long one is summed in pieces of about the
+    square root of its length, and the pieces' own sums are then added.
+    """
+    start = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+
+    def add(seen: Column, number: Column) -> Column:
+        return F.struct((seen["total"] + number).alias("total"), F.array_append(seen["before"], seen["total"]).alias("before"))
+
+    def in_pieces(whole: Column) -> Column:
+        step = F.ceil(F.sqrt(F.size(whole))).cast("int")
+        firsts = F.sequence(F.lit(1), F.size(whole), step)
+        return F.transform(firsts, lambda first: F.aggregate(F.slice(whole, first, step), start, add))
+
+    def joined(pieces: Column) -> Column:
+        offsets = F.aggregate(F.transform(pieces, lambda piece: piece["total"]), start, add)["before"]
+        return F.flatten(F.zip_with(pieces, offsets, lambda piece, offset: F.transform(piece["before"], lambda n: n + offset)))
+
+    summed = using(numbers, lambda whole: using(in_pieces(whole), joined))
+    return F.when(F.size(numbers) > 0, summed).otherwise(F.array().cast("array<int>"))
+
+
 def spans_text(spans: Column) -> Column:
     """Spans with ``kind``, ``start`` and ``end`` as ``kind:start:end``, joined with commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

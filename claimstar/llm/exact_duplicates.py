@@ -13,7 +13,10 @@ digests ever meet for different texts, those documents are grouped by the text
 itself.
 
 The state lives in ``store``. With the same folder, a later call adds a further
-delivery and judges it against everything seen before.
+delivery and judges it against everything seen before: a document that has been
+kept stays the keeper of its text. A delivery counts once a record names it, and it has the
+number of that record; arrivals without one are passed over. So a call that was
+interrupted, or is repeated, changes nothing that has been counted.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimstar.llm.common import ADDRESS, BLANKS, addressed, on_disk, read_documents, store_scratch, without_rows
 from claimstar.sources.locations import scratch_path
@@ -37,6 +42,7 @@ ROCKSDB = {
     # Many small stores would otherwise reserve far more disk than they fill.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+DELIVERY_SCHEMA = "name string, number int, attempt string"
 
 
 def _normal(text: Column) -> Column:
@@ -49,17 +55,41 @@ def sha256_hex(text: Column) -> Column:
 
 
 def _best_first() -> Column:
-    """Orders the copies of a text: longest original first, then smallest id (missing ids last), then address."""
-    return F.struct((-F.col("chars")).alias("rank"), F.col("id").isNull().alias("no_id"), "id", *ADDRESS)
-
-
-def _keep_state(spark: SparkSession, arrivals: str, schema, store: str) -> DataFrame:
-    """Run the arrivals not seen yet through the state; return the whole state, a row for each digest."""
+    """Orders the copies of a text: earliest delivery first, then longest original, smallest id (missing ids last) and address."""
+    return F.struct("delivery", (-F.col("chars")).alias("rank"), F.col("id").isNull().alias("no_id"), "id", *ADDRESS)
+
+
+def _deliveries(spark: SparkSession, store: str) -> DataFrame:
+    """The recorded deliveries, with their number and the folder of their arrivals."""
+    try:
+        return spark.read.schema(DELIVERY_SCHEMA).json(f"{store}/deliveries/*")
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return spark.createDataFrame([], DELIVERY_SCHEMA)
+        raise
+
+
+def _deliver(arrivals: DataFrame, store: str, name: str) -> DataFrame:
+    """Write and record the arrivals of a delivery, unless they have been; return all recorded deliveries."""
+    spark = arrivals.sparkSession
+    known = _deliveries(spark, store)
+    if known.where(F.col("name") == name).isEmpty():
+        attempt = uuid.uuid4().hex
+        number = known.count()
+        arrivals.select("*", F.lit(attempt).alias("attempt"), F.lit(number).alias("delivery")).write.parquet(f"{store}/arrivals/{attempt}")
+        record = spark.createDataFrame([(name, number, attempt)], DELIVERY_SCHEMA).coalesce(1)
+        record.write.json(f"{store}/deliveries/{number:012d}-{attempt}")
+    return _deliveries(spark, store)
+
+
+def _keep_state(spark: SparkSession, arrivals: str, schema: T.StructType, deliveries: DataFrame, store: str) -> DataFrame:
+    """Run the recorded arrivals not seen yet through the state; return the whole state, a row for each digest."""
     session = spark.newSession()
     for name, value in ROCKSDB.items():
         session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    stream = session.readStream.schema(schema).parquet(f"{arrivals}/*")
+    recorded = [row.attempt for row in deliveries.select("attempt").collect()]
+    stream = session.readStream.schema(schema).parquet(f"{arrivals}/*").where(F.col("attempt").isin(recorded))
     groups = stream.groupBy("digest").agg(F.min(_best_first()).alias("keeper"), F.count("*").alias("copies"))
     query = (
         groups.writeStream.outputMode("update")
@@ -94,6 +124,7 @@ def exact_duplicates(
     key: str = "doc_id",
     text: str = "text",
     store: str | None = None,
+    delivery: str | None = None,
     history: DataFrame | None = None,
     digest: Callable[[Column], Column] = sha256_hex,
 ) -> DataFrame:
@@ -108,7 +139,9 @@ def exact_duplicates(
     one stays. An empty table gives an empty result. Other columns are ignored.
 
     ``store`` keeps the state between deliveries; pass the earlier deliveries as
-    ``history``, whose texts are read to check copies. Register a delivery once.
+    ``history``, whose texts are read to check copies. Then a text's first delivery decides which
+    document stays, even if a longer copy comes later. Name each ``delivery``: one that
+    has been added is not added again. Calls with the same store must not overlap.
     """
     spark = docs.sparkSession
     store = store or scratch_path(spark, "exact-duplicates")
@@ -119,12 +152,14 @@ def exact_duplicates(
         F.col("doc")[key].alias("id"),
         *ADDRESS,
     )
-    delivery = f"{store}/arrivals/{uuid.uuid4().hex}"
-    arrivals.write.parquet(delivery)
-    groups = _keep_state(spark, f"{store}/arrivals", arrivals.schema, store)
-
-    seen = spark.read.schema(arrivals.schema).parquet(f"{store}/arrivals/*")
-    current = spark.read.schema(arrivals.schema).parquet(delivery)
+    name = delivery or uuid.uuid4().hex
+    deliveries = _deliver(arrivals, store, name)
+    schema = T.StructType([*arrivals.schema, T.StructField("attempt", T.StringType()), T.StructField("delivery", T.IntegerType())])
+    groups = _keep_state(spark, f"{store}/arrivals", schema, deliveries, store)
+
+    attempts = {row.name: row.attempt for row in deliveries.collect()}
+    read = lambda *found: spark.read.schema(schema).parquet(*(f"{store}/arrivals/{attempt}" for attempt in found))
+    seen, current = read(*attempts.values()), read(attempts[name])
     copies = seen.join(groups.where("group_size > 1").select("digest"), "digest")
     texts = rows.select(*ADDRESS, F.col("doc")[text].alias("text"))
     if history is not None:

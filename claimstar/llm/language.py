@@ -10,12 +10,12 @@ codeword comes close is flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +30,8 @@ UNKNOWN = "und"
 #: N-grams after which more of them hardly make a text's evidence stronger, as they depend on each other.
 INDEPENDENT = 30.0
 AMBIGUOUS = 0.8
-_OTHER = re.compile(r"[\W\d_]+")
+#: Everything but letters and the marks on them. Number signs such as a half or a circled one are no letters.
+_OTHER = regex.compile(r"(?:[^\p{L}\p{M}]|(?<![\p{L}\p{M}])\p{M})+")
 
 
 def ngram_cells(text: str | None) -> np.ndarray:

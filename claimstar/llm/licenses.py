@@ -38,6 +38,17 @@ def _gnu(name: str, version: str, work: str = "program") -> tuple[str, ...]:
     )
 
 
+def _gnu_family(name: str) -> tuple[str, ...]:
+    """Notices that name a licence of the GNU family without its version."""
+    return (
+        f"This work is licensed under the GNU {name}.",
+        f"Released under the GNU {name}.",
+        f"GNU {name}",
+        f"This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        "by the Free Software Foundation.",
+    )
+
+
 def _creative_commons(kind: str, words: str) -> tuple[str, ...]:
     return (
         f"Licensed under CC {kind} 4.0.",
@@ -91,6 +102,9 @@ TEMPLATES = {
         "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
         "and transmit the Software",
     ),
+    "GPL": _gnu_family("General Public License"),
+    "LGPL": _gnu_family("Lesser General Public License"),
+    "AGPL": _gnu_family("Affero General Public License"),
     "GPL-2.0": _gnu("General Public License", "2"),
     "GPL-3.0": _gnu("General Public License", "3"),
     "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
@@ -111,6 +125,9 @@ TEMPLATES = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 }
+#: Licences named without a version, and how much less their matches count beside those of a file's other passages.
+#: So a version in the line after the name is heeded.
+FAMILIES, FAMILY_SHARE = ("GPL", "LGPL", "AGPL"), 0.9
 #: Lines that speak of licences belong to one block if they are at most this many lines apart.
 BLOCK_REACH = 5
 LEAST_COSINE = 0.6
@@ -139,14 +156,15 @@ def match_templates(passages: DataFrame, templates: dict[str, tuple[str, ...]] =
     rows = [(licence, i, text) for licence, texts in templates.items() for i, text in enumerate(texts)]
     known = _terms(spark.createDataFrame(rows, "licence string, template int, passage string"), "licence", "template")
     found = store_scratch(_terms(passages, "digest", "n"), "licence-terms")
-    total = passages.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
-    counts = found.groupBy("term").agg(F.sum("n").alias("files"))
-    # The total is a single row.
-    rarity = counts.join(F.broadcast(total)).select("term", (F.log((1 + F.col("total")) / (1 + F.col("files"))) + 1).alias("rarity"))
-    weight = (F.col("times") * F.coalesce("rarity", F.lit(1.0))).alias("weight")
-
-    weighted = found.join(rarity, "term").select("digest", "term", weight)
-    template = known.join(rarity, "term", "left").select("licence", "template", "term", weight)
+    total = passages.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    rarity = lambda files: F.log(F.lit(1.0 + total) / (1 + files)) + 1
+    # Read from a table, the weights can be joined in parts to terms that nearly all passages have.
+    counts = store_scratch(found.groupBy("term").agg(F.sum("n").alias("files")), "licence-term-counts")
+    # A template's term that no passage has is the rarest of all.
+    weight = (F.col("times") * rarity(F.coalesce("files", F.lit(0)))).alias("weight")
+
+    weighted = found.join(counts, "term").select("digest", "term", weight)
+    template = known.join(counts, "term", "left").select("licence", "template", "term", weight)
     norms = template.groupBy("licence", "template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     template = template.join(norms, ["licence", "template"]).select(
         "term", F.struct("licence", "template").alias("to"), (F.col("weight") / F.col("norm")).alias("share")
@@ -167,7 +185,8 @@ def find_licenses(files: DataFrame, *, path: str = "path", text: str = "text", t
     A file's own licence comes from its best matching passage; equal cosines go to
     the last licence in alphabetical order. An inherited licence has the ancestor
     directory in ``inherited_from`` ("" is the root). All three are null where no
-    licence is known.
+    licence is known. A notice that names a licence of the GNU family without its
+    version gives the family's name alone.
 
     Null and empty texts state nothing but can inherit; files without a path can't.
     Repeated rows and paths are judged each by itself, and of several licence
@@ -189,7 +208,10 @@ def find_licenses(files: DataFrame, *, path: str = "path", text: str = "text", t
     passages = split.select(*ADDRESS, F.explode(F.array_distinct(alike)).alias("passage"))
     passages = store_scratch(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))), "licence-passages")
     distinct = passages.groupBy("digest").agg(F.min("passage").alias("passage"), F.count("*").alias("n"))
-    own = passages.drop("passage").join(match_templates(distinct, templates), "digest").groupBy(*ADDRESS).agg(F.max(F.struct("cosine", "licence")).alias("own"))
+    # What many files share, such as a notice or a directory, is written before they are joined to it, so that Spark can split them.
+    matches = store_scratch(match_templates(distinct, templates), "licence-matches")
+    rank = F.col("cosine") * F.when(F.col("licence").isin(*FAMILIES), FAMILY_SHARE).otherwise(1.0)
+    own = passages.drop("passage").join(matches, "digest").groupBy(*ADDRESS).agg(F.max(F.struct(rank.alias("rank"), "cosine", "licence")).alias("own"))
 
     placed = rows.select(*ADDRESS, _directory(where).alias("directory"), is_licence.alias("is_licence"))
     judged = store_scratch(placed.join(own, list(ADDRESS), "left"), "licence-files")
@@ -203,7 +225,7 @@ def find_licenses(files: DataFrame, *, path: str = "path", text: str = "text", t
         .groupBy("directory")
         .agg(F.max(F.struct(F.length("ancestor").alias("depth"), "ancestor", "granted")).alias("nearest"))
     )
-    decided = judged.join(nearest, "directory", "left").select(
+    decided = judged.join(store_scratch(nearest, "licence-directories"), "directory", "left").select(
         *ADDRESS,
         F.coalesce("own.licence", "nearest.granted.licence").alias("licence"),
         F.coalesce("own.cosine", "nearest.granted.cosine").alias("cosine"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.llm.common import ADDRESS, addressed, on_disk, read_documents, store_scratch
+from claimstar.llm.common import ADDRESS, addressed, on_disk, read_documents, store_scratch, using
 
 WINDOW = 3
 
@@ -61,6 +61,8 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
 
     place = F.struct("at", "covered")
     repeated = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Read from a table, the windows can be joined in parts to a passage that very many documents share.
+    repeated = store_scratch(repeated, "repeated-windows")
     later = windows.join(repeated, ["h1", "h2"]).where(place != F.col("first"))
     none = F.array().cast("array<int>")
     shared = F.when(F.col("at") == F.col("first.at"), F.col("first.covered")).otherwise(none)
@@ -72,7 +74,13 @@ def remove_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "
     )
 
     joined = rows.join(removed, list(ADDRESS), "left").withColumn("gone", F.coalesce("gone", none))
-    stays = F.filter(split, lambda line, i: ~F.array_contains("gone", i))
+    # The lines that stay lie between those that go.
+    ends = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size(split)))
+    between = lambda x: F.transform(
+        F.sequence(F.lit(0), F.size(x["ends"]) - 2),
+        lambda i: F.slice(x["lines"], F.get(x["ends"], i) + 2, F.get(x["ends"], i + 1) - F.get(x["ends"], i) - 1),
+    )
+    stays = F.flatten(using(F.struct(split.alias("lines"), ends.alias("ends")), between))
     whole = F.col("doc")[text].cast("string")
     return joined.select(
         "doc",

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimstar.llm.common import ADDRESS, addressed, count_kind, on_disk, read_documents, spans_text, store_scratch
+from claimstar.llm.common import ADDRESS, addressed, count_kind, on_disk, read_documents, spans_text, store_scratch, sums_before, using
 from claimstar.sources.locations import scratch_path
 
 LEDGER_SCHEMA = "blob string, scanned array<string>, spans array<struct<start:int,rank:int,end:int,kind:string,rule:string>>"
@@ -53,17 +53,18 @@ def _find(text: Column, rule: Rule, rank: int) -> Column:
     """The spans of a rule's matches in a text, by adding up the lengths of the matches and of what lies between them."""
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), matches.alias("match"))
-    empty = F.lit(None).cast("array<struct<start:int,end:int,match:string>>")
-
-    def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
-        return F.struct(end.alias("at"), F.array_append(seen["spans"], span).alias("spans"))
+    gaps = F.transform(F.split(text, rule.pattern, -1), lambda gap: F.length(gap))
+    parts = F.filter(F.arrays_zip(gaps.alias("gap"), matches.alias("match")), lambda part: part["match"].isNotNull())
+
+    def placed(parts: Column) -> Column:
+        before = sums_before(F.transform(parts, lambda part: part["gap"] + F.length(part["match"])))
+        start = lambda part, n: n + part["gap"]
+        span = lambda part, n: F.struct(
+            start(part, n).alias("start"), (start(part, n) + F.length(part["match"])).alias("end"), part["match"].alias("match")
+        )
+        return F.zip_with(parts, before, span)
 
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(empty, F.array().cast("array<struct<start:int,end:int,match:string>>")).alias("spans"))
-    spans = F.aggregate(parts, start, add, lambda seen: seen["spans"])
+    spans = using(parts, placed)
     holds = lambda s: F.length(F.regexp_extract(s["match"], rule.pattern, rule.group)) >= rule.least
     named = lambda s: F.struct(
         s["start"], F.lit(rank).alias("rank"), s["end"], F.lit(rule.kind).alias("kind"), F.lit(rule.name).alias("rule")
@@ -121,8 +122,11 @@ def find_secrets(
     scans.write.mode("append").parquet(ledger)
 
     current = _read_ledger(spark, ledger).select("blob", F.filter("spans", lambda s: F.array_contains(names, s["rule"])).alias("spans"))
-    # A scan that was repeated after an interruption has left its rows twice; the set keeps one.
-    findings = current.where(F.size("spans") > 0).groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans"))
+    # A scan that was repeated after an interruption has left its rows twice; one of equal neighbours is kept.
+    once = lambda spans: F.filter(spans, lambda span, i: F.coalesce(F.get(spans, i - 1) != span, F.lit(True)))
+    findings = current.where(F.size("spans") > 0).groupBy("blob").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    # Read from a table, the findings can be joined in parts to a text that very many documents share.
+    findings = store_scratch(findings.select("blob", using(F.sort_array("spans"), once).alias("spans")), "secret-findings")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,rule:string>>")
     return versions.join(findings, "blob", "left").select("id", "blob", F.coalesce("spans", none).alias("spans"))
 

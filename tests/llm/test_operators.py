@@ -70,12 +70,23 @@ def test_equal_digests_of_different_texts_are_told_apart(spark):
 
 
 def test_a_later_delivery_is_judged_against_earlier_ones(spark, scratch):
-    for part, ids in (("first", [(1, "a b"), (2, "c")]), ("second", [(3, "ab"), (4, "d")])):
+    parts = {"first": [(1, "a b"), (2, "c")], "second": [(3, "ab"), (4, "d")], "third": [(0, "a  b"), (5, "d")]}
+    for part, ids in parts.items():
         spark.createDataFrame(ids, "doc_id long, text string").write.parquet(f"{scratch}/{part}")
-    first, second = spark.read.parquet(f"{scratch}/first"), spark.read.parquet(f"{scratch}/second")
-    exact_duplicates.exact_duplicates(first, store=f"{scratch}/store").collect()
-    found = exact_duplicates.exact_duplicates(second, store=f"{scratch}/store", history=first).collect()
-    assert {row.id: (row.keep_id, row.kept) for row in found} == {3: (1, False), 4: (4, True)}
+
+    def deliver(part, *earlier):
+        history = spark.read.parquet(*(f"{scratch}/{name}" for name in earlier)) if earlier else None
+        docs = spark.read.parquet(f"{scratch}/{part}")
+        found = exact_duplicates.exact_duplicates(docs, store=f"{scratch}/store", delivery=part, history=history)
+        return {row.id: (row.keep_id, row.kept, row.group_size) for row in found.collect()}
+
+    assert deliver("first") == {1: (1, True, 1), 2: (2, True, 1)}
+    assert deliver("second", "first") == {3: (1, False, 2), 4: (4, True, 1)}
+    # Arrivals of an interrupted call, which no record names, don't count, nor does a repeated delivery.
+    spark.read.parquet(f"{scratch}/store/arrivals/*").withColumn("attempt", F.lit("lost")).write.parquet(f"{scratch}/store/arrivals/lost")
+    assert deliver("second", "first") == {3: (1, False, 2), 4: (4, True, 1)}
+    # A longer copy comes too late to take the place of one that was kept.
+    assert deliver("third", "first", "second") == {0: (1, False, 3), 5: (4, False, 2)}
 
 
 def test_fingerprint_links_connect_exactly_the_close_pairs(spark):
@@ -121,6 +132,8 @@ def test_languages_of_held_out_documents(spark, data_root, odd):
     model = language.train(docs)
     by_id = {row.id: row for row in language.identify_languages(odd, model).collect()}
     assert by_id[4].language == by_id[5].language == by_id[6].language == "und"
+    signs = [row.language for row in language.identify_languages(made(spark, "½ ²", "①②", "\u0301", "١٢"), model).collect()]
+    assert signs == ["und"] * 4 and language.identify_languages(odd.limit(0), model).count() == 0
     nothing = language.train(docs.limit(0))
     assert {row.language for row in language.identify_languages(odd, nothing).collect()} == {"und"}
 
@@ -179,6 +192,13 @@ def test_each_licence_header_gets_its_own_name(spark):
     assert [(row.doc.expected, row.licence, row.doc.text) for row in found if row.licence != row.doc.expected] == []
 
 
+def test_unlisted_licences_get_no_name(spark):
+    texts = ["Released under the Zlib License."] * 60 + ["Released under the GNU General Public License."] * 2 + ["Released under the ISC License."]
+    files = spark.createDataFrame([(f"{i}/a.txt", text) for i, text in enumerate(texts)], "path string, text string")
+    found = Counter((row.doc.text, row.licence) for row in licenses.find_licenses(files).collect())
+    assert found == {(texts[0], None): 60, (texts[60], "GPL"): 2, (texts[62], "ISC"): 1}
+
+
 def test_packing_returns_every_token_once(spark, tables, texts, odd):
     content = tokenizer_file("byte_bpe_50k.json")
     tokenizer, pieces, windows = Tokenizer.from_str(content), defaultdict(list), Counter()
