@@ -19,10 +19,10 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     """Hang the neighbours of every node on the smallest of them: the larger neighbours, or the smaller ones."""
     if large:
         both = links.unionByName(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
-        lowest = both.groupBy("node").agg(F.least(F.min("parent"), F.col("node")).alias("lowest"))
+        lowest = _stored(both.groupBy("node").agg(F.least(F.min("parent"), F.col("node")).alias("lowest")))
         hung = both.where("parent > node").join(lowest, "node").select(F.col("parent").alias("node"), "lowest")
     else:
-        lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
+        lowest = _stored(links.groupBy("node").agg(F.min("parent").alias("lowest")))
         others = links.join(lowest, "node").where("parent <> lowest").select(F.col("parent").alias("node"), "lowest")
         hung = others.unionByName(lowest)
     return hung.withColumnRenamed("lowest", "parent").distinct()
@@ -34,8 +34,9 @@ def components(links: DataFrame) -> DataFrame:
     ``links`` has columns ``node`` and ``parent``. The smallest values themselves
     are in no row. Large-star and small-star steps alternate until nothing
     changes, which takes a number of steps that grows with the logarithm of the
-    component size; a node with very many links is aggregated before it is moved,
-    and its links are joined, so that Spark can split them.
+    component size. A node with very many links is aggregated before it is moved. Its
+    smallest neighbour is written before the links are joined to it, as Spark splits the
+    links of a hot node only if the other side comes from a table.
     """
     low, high = F.least("node", "parent"), F.greatest("node", "parent")
     links = _stored(links.where("node <> parent").select(high.alias("node"), low.alias("parent")).distinct())
