@@ -67,12 +67,15 @@ def dim_provider(claims: DataFrame, nulls: str = "first") -> DataFrame:
 
     ``nulls="first"`` counts a missing date as the newest, ``"last"`` as the oldest.
     """
-    rows = provider_attributes(claims)
+    latest = latest_providers(provider_attributes(claims), nulls)
+    return latest.select("dim_provider_id", "attending_npi", "rendering_npi", "provider_taxonomy")
+
+
+def latest_providers(rows: DataFrame, nulls: str = "first") -> DataFrame:
+    """Per provider id the latest of some rows of :func:`provider_attributes`, to which later rows can be added."""
     order = [newest_first("importdate", nulls), newest_first("billeddate", nulls)]
     order += ascending(["attending_npi", "rendering_npi", "provider_taxonomy"])
-    return latest_per_key(rows, ["dim_provider_id"], order).select(
-        "dim_provider_id", "attending_npi", "rendering_npi", "provider_taxonomy"
-    )
+    return latest_per_key(rows, ["dim_provider_id"], order)
 
 
 def dim_facility(facilities: DataFrame, unique: bool = False) -> DataFrame:
@@ -80,10 +83,15 @@ def dim_facility(facilities: DataFrame, unique: bool = False) -> DataFrame:
     distinct = facilities.select(F.col("providerid").alias("dim_facility_id"), *FACILITY_ATTRIBUTES).distinct()
     filled = fill_defaults(distinct, FACILITY_DEFAULTS)
     if unique:
-        filled = latest_per_key(filled, ["dim_facility_id"], ascending(FACILITY_ATTRIBUTES))
+        filled = first_facilities(filled)
     return filled.select("dim_facility_id", *FACILITY_ATTRIBUTES)
 
 
+def first_facilities(rows: DataFrame) -> DataFrame:
+    """The first row per facility id in attribute order."""
+    return latest_per_key(rows, ["dim_facility_id"], ascending(FACILITY_ATTRIBUTES))
+
+
 def patient_attributes(claims: DataFrame) -> DataFrame:
     """Per claim row: patient key, unique key and admission codes after parsing and defaults."""
     return claims.select(
@@ -97,9 +105,12 @@ def patient_attributes(claims: DataFrame) -> DataFrame:
 def dim_patient(claims: DataFrame, unique: bool = False) -> DataFrame:
     """Distinct parsed patient rows; ``unique=True`` keeps the first row per patient key."""
     rows = patient_attributes(claims).distinct()
-    if unique:
-        rows = latest_per_key(rows, ["dim_patient_id"], ascending(["unique_patient_key", "admission_type", "admission_source"]))
-    return rows
+    return first_patients(rows) if unique else rows
+
+
+def first_patients(rows: DataFrame) -> DataFrame:
+    """The first row per patient key in attribute order."""
+    return latest_per_key(rows, ["dim_patient_id"], ascending(["unique_patient_key", "admission_type", "admission_source"]))
 
 
 def payer_attributes(remittances: DataFrame) -> DataFrame:

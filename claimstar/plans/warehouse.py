@@ -19,9 +19,10 @@ import re
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimstar.plans.checks import validate_star
@@ -29,9 +30,12 @@ from claimstar.plans.dimensions import (
     dim_date,
     dim_facility,
     dim_patient,
-    dim_provider,
+    first_facilities,
+    first_patients,
     latest_payers,
+    latest_providers,
     payer_attributes,
+    provider_attributes,
 )
 from claimstar.plans.fact import (
     DIMENSION_NAMES,
@@ -48,7 +52,6 @@ from claimstar.sources import (
     CLAIMS,
     FACILITIES,
     REMITTANCES,
-    REQUIRED_COLUMNS,
     SOURCE_TABLES,
     TableStore,
     TableVersion,
@@ -57,8 +60,10 @@ from claimstar.sources import (
 
 log = logging.getLogger(__name__)
 
-# Names of the tables that hold what each delivery brought start with this.
-DELIVERED = "delivered_"
+# Names of the tables that a refresh starts from begin with this.
+KNOWN = "refreshed_"
+# The fact of a refreshed star is stored in this many parts, of which each takes this many neighbouring claim ids in turn.
+PART, PARTS, PART_CLAIMS = "part", 1024, 1 << 14
 
 CHARGES_BY_SPECIALTY = """
 SELECT provider_taxonomy, COUNT(*) AS num_claims, SUM(totalcharges) AS total_charges
@@ -122,52 +127,104 @@ def build_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], targe
     return WarehouseBuild(tables, spark.createDataFrame(checks, "check string, metric string, value bigint"))
 
 
+def _part(claimid: str) -> Column:
+    """The part of the fact that a claim lies in: claims with neighbouring ids, often billed at about the same time, share one."""
+    return F.coalesce(F.pmod(F.floor(F.col(claimid) / PART_CLAIMS), F.lit(PARTS)), F.lit(0)).cast("int").alias(PART)
+
+
+def _dated(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The stored dates, and the new ones numbered after them."""
+    added = dim_date(new).join(old.select("full_date"), "full_date", "left_anti")
+    last = old.agg(F.coalesce(F.max("dim_date_id"), F.lit(0))).first()[0]
+    # The window runs over dates, whose number is bounded by the calendar.
+    numbered = added.withColumn("dim_date_id", F.row_number().over(Window.orderBy("full_date")).cast("long") + last)
+    return old.unionByName(numbered)
+
+
 def refresh_warehouse(spark: SparkSession, sources: Mapping[str, DataFrame], target: str, delivery: str) -> Star:
     """Add a delivery of source rows to the star under ``target``; return the star over all rows delivered so far.
 
     ``sources`` holds the new rows of all four sources, some of which may be empty.
     The star has one facility and one patient row per key, and equals a full
-    rebuild, in whatever order and portions the rows arrive.
-
-    A delivery leaves behind its claims and facilities, and its charge lines and
-    remittances reduced to a row per claim, so those of earlier deliveries are not
-    read again. They become visible together with the six new tables, by one
-    commit. So a refresh that stops midway changes nothing, and a ``delivery``
-    that has been added is not added again. Names of deliveries consist of
-    letters, digits, ``-`` and ``_``. Refreshes of one target must not overlap, and
+    rebuild, in whatever order and portions the rows arrive, but for the numbers
+    given to fact rows and dates.
+
+    The fact is stored in parts by claim id, and so is what is known of each claim:
+    its rows, its units and its remittances so far. A delivery rewrites the parts
+    that hold its claims, or claims of a facility that was unknown before; all others stay as they are.
+    The dimensions, which are small beside the fact, are merged with the new rows.
+    Everything becomes visible by one commit, so a refresh that stops midway changes
+    nothing, and a ``delivery`` that has been added is not added again. Names of deliveries consist
+    of letters, digits, ``-`` and ``_``. Refreshes of one target must not overlap, and
     a full build into it is replaced by the next refresh.
     """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
         raise ValueError(f"not a name for a delivery: {delivery!r}")
     store = TableStore(spark, target)
-    delivered = {name: v for name, v in store.current().items() if name.startswith(DELIVERED)}
-    if f"{DELIVERED}{CLAIMS}_{delivery}" in delivered:
-        log.info("delivery %s is in the star already", delivery)
-        return read_star(spark, target)
+    known = {name.removeprefix(KNOWN): version for name, version in store.current().items() if name.startswith(KNOWN)}
     rows = {name: source(sources[name], name) for name in SOURCE_TABLES}
-    parts = {
-        CLAIMS: rows[CLAIMS].select(*REQUIRED_COLUMNS[CLAIMS]),
-        FACILITIES: rows[FACILITIES].select(*REQUIRED_COLUMNS[FACILITIES]),
-        CHARGES: claim_units(rows[CHARGES]),
-        REMITTANCES: remittance_rollup(rows[REMITTANCES]),
-        "payers": latest_payers(payer_attributes(rows[REMITTANCES])),
-    }
+    deliveries = spark.createDataFrame([], "delivery string, last_fact_id bigint")
+    if known:
+        deliveries = store.read_version(known["deliveries"])
+        if not deliveries.where(F.col("delivery") == delivery).isEmpty():
+            log.info("delivery %s is in the star already", delivery)
+            return read_star(spark, target)
+
+    def with_known(name: str, new: DataFrame) -> DataFrame:
+        return store.read_version(known[name]).unionByName(new) if known else new
+
     try:
-        new = store.write_all({f"{DELIVERED}{part}_{delivery}": df for part, df in parts.items()})
-        delivered |= new
-        so_far = {part: store.read_versions([v for n, v in delivered.items() if n.startswith(f"{DELIVERED}{part}_")]) for part in parts}
+        of_claims = {
+            CLAIMS: rows[CLAIMS].select("claimid", "providerid", "patient_key", "billeddate", "totalcharges", "estamtdue"),
+            CHARGES: claim_units(rows[CHARGES]),
+            REMITTANCES: remittance_rollup(rows[REMITTANCES]),
+        }
+        new = {name: table for name, (table, _) in store.stage_all(of_claims).items()}
+        facilities = dim_facility(rows[FACILITIES], unique=True)
         dims = {
-            "dim_date": dim_date(so_far[CLAIMS]),
-            "dim_provider": dim_provider(so_far[CLAIMS]),
-            "dim_facility": dim_facility(so_far[FACILITIES], unique=True),
-            "dim_patient": dim_patient(so_far[CLAIMS], unique=True),
-            "dim_payer": latest_payers(so_far["payers"]).select("dim_payer_id", "payer_name"),
+            "dim_date": _dated(rows[CLAIMS], store.read_version(known["dim_date"])) if known else dim_date(rows[CLAIMS]),
+            "latest_providers": latest_providers(with_known("latest_providers", provider_attributes(rows[CLAIMS]))),
+            "dim_facility": first_facilities(with_known("dim_facility", facilities)),
+            "dim_patient": first_patients(with_known("dim_patient", dim_patient(rows[CLAIMS], unique=True))),
+            "latest_payers": latest_payers(with_known("latest_payers", payer_attributes(rows[REMITTANCES]))),
+        }
+        versions = store.write_all(dims)
+        latest = {name: store.read_version(version) for name, version in versions.items()}
+        named = {
+            "dim_provider": latest["latest_providers"].drop("importdate", "billeddate"),
+            "dim_payer": latest["latest_payers"].select("dim_payer_id", "payer_name"),
         }
-        units = so_far[CHARGES].groupBy("claimid").agg(F.sum("total_units").cast("decimal(38,0)").alias("total_units"))
-        versions = _write_star(store, dims, so_far[CLAIMS], units, settled(merged_rollups(so_far[REMITTANCES])))
+        versions |= store.write_all(named)
+
+        changed = [table.select(_part("claimid")) for table in new.values()]
+        if known:
+            first_seen = facilities.join(store.read_version(known["dim_facility"]), "dim_facility_id", "left_anti")
+            billing = store.read_version(known[CLAIMS]).join(first_seen, F.col("providerid") == F.col("dim_facility_id"), "left_semi")
+            changed.append(billing.select(_part("claimid")))
+        parts = [row[0] for row in reduce(DataFrame.union, changed).distinct().collect()]
+        log.info("delivery %s changes %d of %d parts of the fact", delivery, len(parts), PARTS)
+
+        def in_parts(name: str) -> DataFrame:
+            return store.read_parts(known[name], PART, parts).unionByName(new[name]) if known else new[name]
+
+        units = in_parts(CHARGES).groupBy("claimid").agg(F.sum("total_units").cast("decimal(38,0)").alias("total_units"))
+        so_far = {CLAIMS: in_parts(CLAIMS), CHARGES: units, REMITTANCES: merged_rollups(in_parts(REMITTANCES))}
+        for name, table in so_far.items():
+            versions[name] = store.write_parts(table.withColumn(PART, _part("claimid")).repartition(PART), name, PART, known.get(name))
+        claims, units, remittances = (store.read_parts(versions[name], PART, parts) for name in so_far)
+        star = {name: store.read_version(versions[name]) for name in DIMENSION_NAMES}
+        weighted = weighted_fact_rows(claims, units, settled(remittances), **star)
+        numbered = number_fact(weighted, scratch=store.staging_path("fact_numbering"), keep=["claimid"])
+        last = deliveries.agg(F.coalesce(F.max("last_fact_id"), F.lit(0))).first()[0]
+        fact = numbered.withColumn("fact_claim_id", F.col("fact_claim_id") + last).withColumn(PART, _part("claimid")).drop("claimid")
+        versions["fact_claims"] = store.write_parts(fact, "fact_claims", PART, known.get("fact_claims"))
+        # Rows that are written anew get new numbers, so none is given twice.
+        added = spark.createDataFrame([(delivery, last + versions["fact_claims"].row_count)], deliveries.schema)
+        versions["deliveries"] = store.write(deliveries.unionByName(added).coalesce(1), "deliveries", commit=False)
     finally:
         store.drop_staging()
-    store.commit([*new.values(), *versions.values()])
+    # A full build replaces the star's tables, but not what the next refresh starts from.
+    store.commit([replace(version, name=f"{KNOWN}{name}") for name, version in versions.items()] + [versions[name] for name in STAR_TABLES])
     log.info("added delivery %s to the star under %s", delivery, target)
     return Star(**{name: store.read_version(versions[name]) for name in STAR_TABLES})
 
@@ -191,9 +248,15 @@ def register_star(spark: SparkSession, target: str) -> Star:
 
 
 def query_star(spark: SparkSession, target: str, query: str) -> DataFrame:
-    """The result of a SQL query over the committed tables under ``target``, which it calls by their plain names."""
-    register_star(spark, target)
-    return spark.sql(query)
+    """The result of a SQL query over the committed tables under ``target``, which it calls by their plain names.
+
+    The names are known to this query only; views of the same names in the caller's session stay as they are.
+    """
+    session = spark.newSession()
+    for setting in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(setting, spark.conf.get(setting))
+    register_star(session, target)
+    return session.sql(query)
 
 
 def publish_dashboard(spark: SparkSession, target: str, year: int = 2022) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -40,7 +40,10 @@ COMMIT_SCHEMA = (
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One stored version of a table: where it is, its rows and its schema (as JSON)."""
+    """One stored version of a table: where it is, its rows and its schema (as JSON).
+
+    ``path`` has a line for each folder. A table written in parts has one for each part.
+    """
 
     name: str
     version: str
@@ -48,13 +51,18 @@ class TableVersion:
     row_count: int
     schema: str | None = None
 
+    @property
+    def folders(self) -> list[str]:
+        return self.path.split("\n")
+
 
-def read_parquet(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str | list[str], schema: str | StructType | None = None) -> DataFrame:
     """Read Parquet written by this library; a known schema spares Spark the job that infers it."""
+    paths = [path] if isinstance(path, str) else path
     if schema is None:
-        return spark.read.parquet(path)
+        return spark.read.parquet(*paths)
     struct = StructType.fromJson(json.loads(schema)) if isinstance(schema, str) else schema
-    return spark.read.schema(struct).parquet(path)
+    return spark.read.schema(struct).parquet(*paths)
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -84,6 +92,24 @@ class TableStore:
             self.commit([written])
         return written
 
+    def write_parts(self, df: DataFrame, name: str, part: str, previous: TableVersion | None = None) -> TableVersion:
+        """Store ``df`` in a folder for each value of ``part``, in place of the same parts of ``previous``.
+
+        The other parts of ``previous`` belong to the new version as they are. ``part``
+        is no column of the table. The version is not committed.
+        """
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+        root = f"{self.root}/{name}/data/{version}"
+        df.write.partitionBy(part).parquet(root)
+        parts = self.spark.read.schema(df.schema).parquet(root).select(part).distinct().collect()
+        folders = {folder.rsplit("/", 1)[-1]: folder for folder in (previous.folders if previous else [])}
+        folders |= {f"{part}={row[0]}": f"{root}/{part}={row[0]}" for row in parts}
+        # A table without any part is read as the empty folder.
+        kept = [folder for key, folder in folders.items() if key.startswith(f"{part}=")] or [root]
+        schema = df.drop(part).schema
+        rows = self.spark.read.schema(schema).parquet(*kept).count()
+        return TableVersion(name, version, "\n".join(kept), rows, schema.json())
+
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, TableVersion]:
         """Write several tables as uncommitted versions, submitting the jobs concurrently.
 
@@ -122,12 +148,15 @@ class TableStore:
 
     def read_version(self, version: TableVersion) -> DataFrame:
         """The rows of one stored version, committed or not."""
-        return read_parquet(self.spark, version.path, version.schema)
-
-    def read_versions(self, versions: list[TableVersion]) -> DataFrame:
-        """The rows of several stored versions with the same schema, read as one table."""
-        schema = StructType.fromJson(json.loads(versions[0].schema))
-        return self.spark.read.schema(schema).parquet(*(v.path for v in versions))
+        return read_parquet(self.spark, version.folders, version.schema)
+
+    def read_parts(self, version: TableVersion, part: str, values: Sequence[object]) -> DataFrame:
+        """The rows of some parts of a version written with :meth:`write_parts`."""
+        wanted = {f"{part}={value}" for value in values}
+        folders = [folder for folder in version.folders if folder.rsplit("/", 1)[-1] in wanted]
+        if folders:
+            return read_parquet(self.spark, folders, version.schema)
+        return self.spark.createDataFrame([], StructType.fromJson(json.loads(version.schema)))
 
     def read(self, name: str) -> DataFrame:
         """The committed version of table ``name``."""
