@@ -123,9 +123,7 @@ Piece = tuple[int, int, int]
 def fill(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
     """Divide pieces (document, start, length) over windows of at most ``capacity`` tokens, cutting where needed."""
     total = sum(length for _, _, length in pieces)
-    windows = max(1, total // capacity)
-    while total > windows * capacity:  # more windows whenever their capacity is exceeded
-        windows += 1
+    windows = max(1, -(-total // capacity))  # as many as the tokens need
     filled: list[list[Piece]] = [[] for _ in range(windows)]
     for piece, window in zip(pieces, difference(np.array([x[2] for x in pieces]), windows), strict=True):
         filled[window].append(piece)
