@@ -180,6 +180,23 @@ SCHEMAS = {
     "units_by_year_quarter": "year int, quarter int, total_units decimal(38,0)",
     "unparsable_value_counts": "source_table string, column_name string, non_null bigint, unparsable bigint",
     "validate_star": "check string, metric string, value bigint",
+    "provider_history": (
+        "dim_provider_id bigint, valid_from date, valid_to date, attending_npi decimal(38,0), "
+        "rendering_npi decimal(38,0), provider_taxonomy string, num_claims bigint"
+    ),
+    "repeat_billing_candidates": (
+        "claimid_a bigint, claimid_b bigint, patient_key string, days_apart int, "
+        "charges_a decimal(18,2), charges_b decimal(18,2)"
+    ),
+    "reversal_matches": (
+        "claimid bigint, eobpayerid string, reversal_time timestamp_ntz, reversed_amount decimal(18,2), "
+        "payment_time timestamp_ntz, payment_amount decimal(18,2)"
+    ),
+    "care_episodes": "patient_key string, start_date date, end_date date, num_claims bigint, total_charges decimal(28,2)",
+    "payer_name_variants": "name_a string, name_b string, edits int, remittances_a bigint, remittances_b bigint",
+    "late_payment_alerts": "claimid bigint, billed_date date, due_date date, first_remittance_date date",
+    "revenue_code_sets": "revenue_codes string, num_codes int, num_claims bigint",
+    "patients_by_any_period": "first_month date, last_month date, num_patients double",
 }
 
 
