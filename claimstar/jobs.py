@@ -18,6 +18,7 @@ from claimstar.plans import (
     charges,
     checks,
     diagnostics,
+    paths,
     patients,
     payers,
     providers,
@@ -492,3 +493,15 @@ def patients_by_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many different patients were billed in any span of months, estimated from small stored summaries."""
     claims = read_sources(spark, source_dir, [CLAIMS])[CLAIMS]
     return patients.patients_by_any_period(patients.write_patient_summaries(spark, claims, scratch_path(spark, "patient-summaries")))
+
+
+def claims_against_peers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each claim's charge beside those of similar claims, to find unusually high bills."""
+    s = read_sources(spark, source_dir, [CLAIMS, FACILITIES])
+    return charges.claims_against_peers(s[CLAIMS], s[FACILITIES])
+
+
+def claim_process_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which ways claims take from care over billing to payment, denial or reversal, and how long they take."""
+    s = read_sources(spark, source_dir, [CLAIMS, CHARGES, REMITTANCES])
+    return paths.claim_process_paths(s[CLAIMS], s[CHARGES], s[REMITTANCES])

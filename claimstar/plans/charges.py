@@ -8,7 +8,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimstar.functions import trimmed
+from claimstar.functions import lenient_number, trimmed
+from claimstar.operators import join_spread, running
+from claimstar.plans.dimensions import dim_facility
+from claimstar.plans.rollups import latest_claim_version
 
 # Width of the bands in which charges are counted first. A band has at most a hundred distinct amounts per unit.
 BAND = 1000
@@ -78,3 +81,33 @@ def revenue_code_sets(charges: DataFrame, *, support: Fraction = SUPPORT) -> Dat
     return often.select(
         F.array_join(F.array_sort("items"), ",").alias("revenue_codes"), F.size("items").alias("num_codes"), F.col("freq").alias("num_claims")
     )
+
+
+def claims_against_peers(claims: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Each claim's charge beside those of all claims with the same kind of hospital and admission type.
+
+    ``charge_rank`` is the share of the peers, the claim itself included, that were
+    not charged more. The median is an amount from the table. Each claim counts as its
+    latest version; claims without a charge are left out.
+
+    There are few groups of peers, and each is large. So equal charges are counted first, and the
+    counts are added up in bands of amounts, each by itself.
+    """
+    latest = latest_claim_version(claims).where("totalcharges is not null")
+    kinds = dim_facility(facilities, unique=True).select(F.col("dim_facility_id").alias("providerid"), "hospitaltype")
+    admission = F.coalesce(lenient_number("admissiontype"), F.lit(0).cast("decimal(38,0)"))
+    billed = join_spread(latest.select("claimid", "providerid", admission.alias("admission_type"), "totalcharges"), kinds, "providerid")
+    billed = billed.withColumn("hospitaltype", F.coalesce("hospitaltype", F.lit("unknown")))
+
+    group = ["hospitaltype", "admission_type"]
+    counts = billed.groupBy(*group, "totalcharges").agg(F.count(F.lit(1)).alias("_claims"))
+    counts = counts.withColumn("_band", F.floor(F.col("totalcharges") / BAND))
+    up_to = running(counts, group, "_band", ["totalcharges"], "_up_to", F.col("_claims"))
+    peers = counts.groupBy(*group).agg(F.sum("_claims").alias("num_peers"))
+    placed = up_to.join(peers, group)
+    medians = placed.where("2 * _up_to >= num_peers").groupBy(*group).agg(F.min("totalcharges").alias("median_charge"))
+    place = F.struct(*group, "totalcharges").alias("_place")
+    levels = placed.join(medians, group).select(place, "num_peers", "median_charge", (F.col("_up_to") / F.col("num_peers")).alias("charge_rank"))
+    return join_spread(billed.select("claimid", place), levels, "_place", "inner").select(
+        "claimid", "_place.*", "num_peers", "median_charge", "charge_rank"
+    )
