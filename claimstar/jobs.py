@@ -505,3 +505,9 @@ def claim_process_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which ways claims take from care over billing to payment, denial or reversal, and how long they take."""
     s = read_sources(spark, source_dir, [CLAIMS, CHARGES, REMITTANCES])
     return paths.claim_process_paths(s[CLAIMS], s[CHARGES], s[REMITTANCES])
+
+
+def receivables_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was still owed at every month end, by age of the claim."""
+    s = read_sources(spark, source_dir, [CLAIMS, REMITTANCES])
+    return settlement.receivables_by_month_end(s[CLAIMS], s[REMITTANCES])

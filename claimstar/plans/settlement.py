@@ -46,6 +46,14 @@ def _first_billed(claims: DataFrame) -> DataFrame:
     return claims.where(F.col("claimid").isNotNull()).groupBy("claimid").agg(F.min("billeddate").alias("_billed"))
 
 
+def _bucket(days: Column) -> Column:
+    """The name of the bucket that a number of days falls into."""
+    bucket = F.when(days.isNull(), "unknown")
+    for longest, name in LAG_BUCKETS.items():
+        bucket = bucket.when(days <= longest, name)
+    return bucket.otherwise(f"over {max(LAG_BUCKETS)}")
+
+
 def remittance_lag(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     """Claims by the calendar days from their first billing to their latest remittance.
 
@@ -56,11 +64,7 @@ def remittance_lag(claims: DataFrame, remittances: DataFrame) -> DataFrame:
     billed = _first_billed(claims)
     settled = remittances.groupBy("claimid").agg(F.max(iso_timestamp("lastmodifieddate")).alias("_settled"))
     lag = F.date_diff(F.col("_settled").cast("date"), F.col("_billed").cast("date"))
-    bucket = F.when(lag.isNull(), "unknown")
-    for longest, name in LAG_BUCKETS.items():
-        bucket = bucket.when(lag <= longest, name)
-    bucket = bucket.otherwise(f"over {max(LAG_BUCKETS)}")
-    return billed.join(settled, "claimid").groupBy(bucket.alias("lag_bucket")).agg(F.count(F.lit(1)).alias("num_claims"))
+    return billed.join(settled, "claimid").groupBy(_bucket(lag).alias("lag_bucket")).agg(F.count(F.lit(1)).alias("num_claims"))
 
 
 def open_balances(claims: DataFrame, remittances: DataFrame) -> DataFrame:
@@ -161,3 +165,54 @@ def reversal_matches(remittances: DataFrame) -> DataFrame:
         F.col("_payment._time").alias("payment_time"),
         F.col("_payment._amount").alias("payment_amount"),
     )
+
+
+def receivables_by_month_end(claims: DataFrame, remittances: DataFrame) -> DataFrame:
+    """What was open and overpaid at every month end, by the days since billing.
+
+    A claim's balance at a month end is its latest billed amount without what had been paid and
+    adjusted by then; remittances without a readable time count from billing on.
+    Claims without an amount or a billing date are left out. Months in which no such claim was
+    billed and no remittance of one arrived have no month end here.
+
+    A balance changes in few months, but counts in all that follow. So only the changes
+    of each claim are computed. They are added up per billing day, and carried forward from month to month only then,
+    over as many rows as the calendar gives.
+    """
+    posted = F.trunc(iso_timestamp("lastmodifieddate").cast("date"), "month")
+    settled = remittances.groupBy("claimid", posted.alias("_posted")).agg(
+        F.sum(F.coalesce("paidamount", F.lit(0)) + F.coalesce("totaladjustmentamount", F.lit(0))).alias("_settled")
+    )
+    billed = latest_claim_version(claims).where("totalcharges is not null and billeddate is not null").select(
+        "claimid", F.col("billeddate").cast("date").alias("_billed"), "totalcharges"
+    )
+    first = F.trunc("_billed", "month")
+    received = billed.join(settled, "claimid").select(
+        "claimid", "_billed", F.greatest("_posted", first).alias("_month"), (-F.col("_settled")).alias("_change"), F.coalesce("_posted", first).alias("_seen")
+    )
+    opened = billed.select("claimid", "_billed", first.alias("_month"), F.col("totalcharges").alias("_change"), first.alias("_seen"))
+    changes = opened.unionByName(received)
+    months = [row[0] for row in changes.select("_seen").distinct().collect()]  # no more than the calendar has
+
+    monthly = changes.groupBy("claimid", "_billed", "_month").agg(F.sum("_change").alias("_change"))
+    after = monthly.withColumn("_after", F.sum("_change").over(Window.partitionBy("claimid").orderBy("_month")))
+    before = F.col("_after") - F.col("_change")
+    zero = F.lit(0)
+    shown = {
+        "num_claims": lambda balance: (balance != 0).cast("long"),
+        "open_amount": lambda balance: F.greatest(balance, zero),
+        "overpaid_amount": lambda balance: F.least(balance, zero),
+    }
+    moved = after.groupBy("_billed", "_month").agg(*(F.sum(show(F.col("_after")) - show(before)).alias(name) for name, show in shown.items()))
+    ends = F.array(*map(F.lit, months)).cast("array<date>")
+    asked = moved.select("_billed").distinct().select("_billed", F.explode(F.filter(ends, lambda month: month >= first)).alias("_month"))
+    so_far = Window.partitionBy("_billed").orderBy("_month")
+    carried = moved.unionByName(asked.withColumn("_asked", F.lit(True)), True).select(
+        "_billed", "_month", "_asked", *(F.coalesce(F.sum(name).over(so_far), zero).alias(name) for name in shown)
+    )
+    month_end = F.last_day("_month")
+    aged = carried.where("_asked").groupBy(month_end.alias("month_end"), _bucket(F.date_diff(month_end, "_billed")).alias("age_bucket"))
+    return aged.agg(
+        F.sum("num_claims").alias("num_claims"),
+        *(F.sum(name).cast("decimal(38,2)").alias(name) for name in ("open_amount", "overpaid_amount")),
+    ).where("num_claims > 0")

@@ -196,6 +196,9 @@ SCHEMAS = {
     "payer_name_variants": "name_a string, name_b string, edits int, remittances_a bigint, remittances_b bigint",
     "late_payment_alerts": "claimid bigint, billed_date date, due_date date, first_remittance_date date",
     "revenue_code_sets": "revenue_codes string, num_codes int, num_claims bigint",
+    "receivables_by_month_end": (
+        "month_end date, age_bucket string, num_claims bigint, open_amount decimal(38,2), overpaid_amount decimal(38,2)"
+    ),
     "claim_process_paths": "path string, num_claims bigint, median_days int",
     "claims_against_peers": (
         "claimid bigint, hospitaltype string, admission_type decimal(38,0), totalcharges decimal(18,2), "

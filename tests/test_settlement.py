@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import random
+from calendar import monthrange
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 
-from claimstar.plans.settlement import denial_and_reversal_counts, open_balances, payment_run_off, remittance_lag
+from claimstar.plans.settlement import (
+    denial_and_reversal_counts,
+    open_balances,
+    payment_run_off,
+    receivables_by_month_end,
+    remittance_lag,
+)
 
 REMITTANCES = (
     "claimid bigint, eobpayerid string, eobpayername string, paidamount decimal(18,2), "
@@ -126,3 +135,30 @@ def test_payments_add_up_from_the_quarter_of_the_first_billing(spark):
         (2022, 1, -1, D("7.00"), D("7.00")),
         (2022, 1, 1, None, D("7.00")),
     }
+
+
+def test_receivables_equal_the_balances_of_every_month_end(spark):
+    rng = random.Random(7)
+    day = lambda: rng.choice([None, *(date(2021, 11, 20) + timedelta(days=n) for n in range(0, 500, 7))])
+    claims = [(i, day(), rng.choice([None, D("0.00"), D("50.00"), D("80.00")])) for i in range(60)]
+    remittances = [(rng.randrange(70), rng.choice([None, D("50.00"), D("-20.00")]), rng.choice([None, D("30.00")]), day()) for _ in range(90)]
+    known = {i: (billed, amount) for i, billed, amount in claims if billed and amount is not None}
+    received = [(i, (paid or 0) + (adjusted or 0), when or known[i][0]) for i, paid, adjusted, when in remittances if i in known]
+    end = lambda d: d.replace(day=monthrange(d.year, d.month)[1])
+    expected = defaultdict(lambda: (0, 0, 0))
+    for close in {end(billed) for billed, _ in known.values()} | {end(when) for _, _, when in received}:
+        for i, (billed, amount) in known.items():
+            balance = amount - sum(paid for other, paid, when in received if other == i and when <= close)
+            if billed <= close and balance:
+                days = (close - billed).days
+                bucket = next((name for top, name in ((30, "0-30"), (60, "31-60"), (90, "61-90"), (180, "91-180"), (365, "181-365")) if days <= top), "over 365")
+                n, still_open, overpaid = expected[close, bucket]
+                expected[close, bucket] = (n + 1, still_open + max(balance, 0), overpaid + min(balance, 0))
+    bills = [(i, None if billed is None else datetime(billed.year, billed.month, billed.day, 9), date(2022, 1, 1), amount) for i, billed, amount in claims]
+    sent = [(i, paid, adjusted, "no day" if when is None else f"{when} 10:00:00") for i, paid, adjusted, when in remittances]
+    found = receivables_by_month_end(
+        spark.createDataFrame(bills, "claimid bigint, billeddate timestamp_ntz, importdate date, totalcharges decimal(18,2)"),
+        spark.createDataFrame(sent, "claimid bigint, paidamount decimal(18,2), totaladjustmentamount decimal(18,2), lastmodifieddate string"),
+    )
+    # A remittance without a readable day counts from billing on.
+    assert {tuple(row)[:2]: tuple(row)[2:] for row in found.collect()} == expected
