@@ -4,6 +4,7 @@
     python -m claimstar build SOURCE_DIR TARGET [--unique]
     python -m claimstar refresh DELIVERY_DIR TARGET DELIVERY
     python -m claimstar sql TARGET QUERY
+    python -m claimstar compare EARLIER LATER TARGET
     python -m claimstar publish TARGET
     python -m claimstar run JOB SOURCE_DIR OUTPUT
     python -m claimstar stream REMITTANCE_DIR TARGET [--pattern GLOB] [--keep-running]
@@ -26,6 +27,7 @@ from pyspark.sql import SparkSession
 
 from claimstar import jobs
 from claimstar.plans import warehouse
+from claimstar.plans.comparison import compare_stars
 from claimstar.sources import read_sources
 from claimstar.streaming import compact_remittance_totals, start_remittance_totals
 
@@ -55,6 +57,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     sql.add_argument("query")
     publish = commands.add_parser("publish", help="write the dashboard reports of the star under TARGET")
     publish.add_argument("target")
+    compare = commands.add_parser("compare", help="store under TARGET what the star under LATER changes against that under EARLIER")
+    compare.add_argument("earlier")
+    compare.add_argument("later")
+    compare.add_argument("target")
     run = commands.add_parser("run", help="run one job and write its result as Parquet to OUTPUT")
     run.add_argument("job", choices=job_names())
     run.add_argument("source_dir")
@@ -85,6 +91,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         print(f"fact_claims: {star.fact_claims.count()} rows")
     elif args.command == "sql":
         warehouse.query_star(spark, args.target, args.query).show(truncate=False)
+    elif args.command == "compare":
+        stars = (warehouse.read_star(spark, folder) for folder in (args.earlier, args.later))
+        compare_stars(spark, *stars, args.target).show(truncate=False)
     elif args.command == "publish":
         warehouse.publish_dashboard(spark, args.target).show(truncate=False)
     elif args.command == "stream":

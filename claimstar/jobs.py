@@ -18,6 +18,7 @@ from claimstar.plans import (
     charges,
     checks,
     diagnostics,
+    expectations,
     paths,
     patients,
     payers,
@@ -511,3 +512,10 @@ def receivables_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was still owed at every month end, by age of the claim."""
     s = read_sources(spark, source_dir, [CLAIMS, REMITTANCES])
     return settlement.receivables_by_month_end(s[CLAIMS], s[REMITTANCES])
+
+
+def expected_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What payers will probably pay for the claims billed since 2023, learned from earlier ones."""
+    s, start = read_sources(spark, source_dir, [CLAIMS, REMITTANCES]), date(2023, 1, 1)
+    levels = expectations.write_payment_levels(spark, s[CLAIMS], s[REMITTANCES], scratch_path(spark, "payment-levels"), start)
+    return expectations.expected_payments(s[CLAIMS], levels, start)

@@ -12,6 +12,7 @@ from claimstar.sources import TableStore
 def test_build_then_publish(spark, data_root, tmp_path, capsys):
     target = str(tmp_path / "warehouse")
     assert main(["build", str(data_root / "sf0.001"), target], spark=spark) == 0
+    assert main(["compare", target, target, str(tmp_path / "changes")], spark=spark) == 0
     assert main(["publish", target], spark=spark) == 0
     current = TableStore(spark, target).current()
     assert {"fact_claims", "dim_date", "charges_by_region", "paid_vs_charged"} <= set(current)
