@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -231,6 +232,7 @@ def test_byte_pairs_equal_the_tokenizer(spark, texts, odd):
         assert np.frombuffer(ids, "<u4").tolist() == expected
         assert decoded == pairs.decode(ids) == tokenizer.decode(expected, skip_special_tokens=False)
     assert byte_pairs.encode_documents(odd, content).count() == 9
+    assert byte_pairs.encode_documents(odd.limit(0), content).count() == 0
 
 
 def test_quality_measurements_equal_a_plain_count(spark, tables, texts):
@@ -241,6 +243,16 @@ def test_quality_measurements_equal_a_plain_count(spark, tables, texts):
         covered = {i + k for i, run in enumerate(zip(words, words[1:], words[2:])) if runs[run] > 1 for k in range(3)}
         lines = [line for line in text.split("\n") if line.strip(" \t\n\x0b\f\r")]
         assert (row.n_words, row.n_repeat_words, row.n_dup_lines) == (len(words), len(covered), len(lines) - len(set(lines)))
+        chars, symbols = sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text))
+        assert (row.word_chars, row.n_symbols) == (chars, symbols)
+        assert row.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+        others = (
+            100 * symbols > 5 * chars,
+            100 * (len(lines) - len(set(lines))) > 50 * len(lines),
+            100 * sum(unicodedata.category(c) == "Lu" for c in text) > 50 * chars,
+            not 2 * len(words) <= chars <= 15 * len(words),
+        )
+        assert row.kept == (not row.base_failed and not any(others))
 
 
 def test_policies_and_ablation_of_odd_rows(odd):
@@ -249,6 +261,8 @@ def test_policies_and_ablation_of_odd_rows(odd):
     alone = {row.rule: (row.failed, row.failed_alone) for row in quality.ablation(ledger, quality.PRODUCTION).collect()}
     assert alone["few_words"] == (5, 5) and alone["repeated_words"][0] == 4
     assert quality.drop_low_quality(odd, quality.Policy("all", 1, ())).columns == odd.columns
+    nothing = quality.quality_ledger(odd.limit(0))
+    assert nothing.count() == 0 and {tuple(row)[1:] for row in quality.ablation(nothing, quality.PRODUCTION).collect()} == {(0, 0)}
 
 
 def test_personal_data_is_found_confirmed_and_masked(spark, odd):
@@ -258,6 +272,9 @@ def test_personal_data_is_found_confirmed_and_masked(spark, odd):
     assert kinds == [("email", "a.b@c.de"), ("phone", "+1 (555) 010-9999"), ("card", "4111 1111 1111 1111"), ("ip", "10.0.0.7")]
     assert personal_data.mod97("GB82 WEST 1234 5698 7654 32") and not personal_data.mod97("GB83 WEST 1234 5698 7654 32")
     assert personal_data.masked("Mail a@b.c!") == "Mail <email>!"
+    found = personal_data.find_personal_data(odd).collect()
+    assert len(found) == 9 and not any(row.spans for row in found)
+    assert personal_data.find_personal_data(odd.limit(0)).count() == personal_data.mask_personal_data(odd.limit(0)).count() == 0
     masked = personal_data.mask_personal_data(odd)
     assert masked.columns == odd.columns and sorted(map(str, masked.collect())) == sorted(map(str, odd.collect()))
 
