@@ -25,20 +25,23 @@ def payment_levels(claims: DataFrame, remittances: DataFrame, before: date) -> D
     with few paid claims have no row. Claims without any payment information, and
     those without a billing day, teach nothing.
 
-    Shares are read to a thousandth and amounts to a hundredth of their size, so a median
-    needs no more memory for a provider with most of the claims than for any other.
+    Shares are read to a thousandth and amounts to a hundredth of their size. Equal ones are
+    counted first, so the medians of a provider with most of the claims are taken from a few thousand counts.
     """
     earlier = latest_claim_version(claims).where(F.col("billeddate") < F.lit(before)).select("claimid", "providerid", "totalcharges")
     settled = claim_remittances(remittances).where("total_paid_amount is not null")
     paid, charge = F.col("total_paid_amount").cast("double"), F.col("totalcharges").cast("double")
     share = F.when(charge > 0, F.round(F.least(F.greatest(paid / charge, F.lit(0.0)), F.lit(float(LARGEST_SHARE))), 3))
     amount = F.when(paid > 0, F.exp(F.round(F.ln(paid), 2))).otherwise(0.0)
-    known = earlier.join(settled, "claimid").select("providerid", share.alias("share"), amount.alias("amount"))
-    levels = known.rollup("providerid").agg(
+    both = F.array(*(F.struct(F.lit(is_share).alias("_is_share"), value.alias("_value")) for is_share, value in ((True, share), (False, amount))))
+    values = earlier.join(settled, "claimid").select("providerid", F.inline(both))
+    counts = values.groupBy("providerid", "_is_share", "_value").agg(F.count(F.lit(1)).alias("_claims"))
+    median = lambda of_kind: F.percentile(F.when(of_kind, F.col("_value")), F.lit(0.5), F.col("_claims"))
+    levels = counts.rollup("providerid").agg(
         F.grouping_id().alias("_all"),
-        F.percentile("share", F.lit(0.5)).alias("paid_share"),
-        F.percentile("amount", F.lit(0.5)).alias("usual_paid"),
-        F.count(F.lit(1)).alias("num_claims"),
+        median(F.col("_is_share")).alias("paid_share"),
+        median(~F.col("_is_share")).alias("usual_paid"),
+        F.sum(F.when(F.col("_is_share"), F.col("_claims"))).alias("num_claims"),
     )
     return levels.where((F.col("_all") == 1) | (F.col("providerid").isNotNull() & (F.col("num_claims") >= LEAST_CLAIMS))).drop("_all")
 
