@@ -15,10 +15,7 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
-from array import array
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -34,12 +31,8 @@ from claimstar.llm.common import read_documents, tokenizer_file
 
 #: Documents whose remainders are divided together.
 BLOCK = 1024
-#: Distinct words whose tokens a task remembers.
-REMEMBERED = 400_000
 #: How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A blank before a space that more blanks or the end follow: there a word can't be tokenised by itself.
-_RUN = re.compile(r"\s (?:\s|\Z)")
 
 
 def byte_pair_encoding(tokenizer_json: str) -> tiktoken.Encoding:
@@ -52,39 +45,9 @@ def byte_pair_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-class WordEncoder:
-    """Tokenises texts word by word with a byte-level tokenizer, each distinct word once.
-
-    Such a tokenizer never joins characters across a space that starts a word, so
-    the words' tokens in a row are the text's. Texts with runs of blanks are
-    tokenised whole.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        self.encoding = byte_pair_encoding(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-
-    def _tokens(self, texts: list[str]) -> list[bytes]:
-        encode = partial(self.encoding.encode, allowed_special="all")
-        return [array("I", ids).tobytes() for ids in map(encode, texts)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        split, unseen, known = [], set(), self.known
-        for text in texts:
-            words = None
-            if not _RUN.search(text):
-                words = text.split(" ")
-                words[0] = " " + words[0]  # marks the word that no space precedes
-                unseen.update(words)
-            split.append(words)
-        unseen = [word for word in unseen if word not in known]
-        spelled = [word[1:] if word[:1] == " " else " " + word for word in unseen]
-        known.update(zip(unseen, self._tokens(spelled), strict=True))
-        whole = iter(self._tokens([text for text, words in zip(texts, split, strict=True) if words is None]))
-        return [next(whole) if words is None else b"".join(map(known.__getitem__, words)) for words in split]
+def encode(texts: Iterable[str], encoding: tiktoken.Encoding) -> list[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit integers; names of special tokens give their ids."""
+    return [encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes() for text in texts]
 
 
 def difference(sizes: np.ndarray, windows: int) -> np.ndarray:
@@ -171,11 +134,11 @@ def pack_documents(
     closing = np.array([end], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = WordEncoder(tokenizer_json), count(TaskContext.get().partitionId() << 32)
+        encoding, number = byte_pair_encoding(tokenizer_json), count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
                 block = batch.slice(at, BLOCK)
-                tokens = [x + closing for x in encode([x or "" for x in block["text"].to_pylist()])]
+                tokens = [x + closing for x in encode((x or "" for x in block["text"].to_pylist()), encoding)]
                 windows, rest = [], []
                 for document, ids in enumerate(tokens):
                     whole = len(ids) // 4 // window * window

@@ -213,13 +213,13 @@ def test_packing_returns_every_token_once(spark, tables, texts, odd):
     assert packing.pack_documents(odd.limit(0), content).count() == 0
 
 
-def test_word_by_word_encoding_equals_that_of_the_whole_text():
+def test_encoding_equals_that_of_the_tokenizer():
     content = tokenizer_file("byte_bpe_50k.json")
-    encode, tokenizer, chance = packing.WordEncoder(content), Tokenizer.from_str(content), random.Random(3)
+    encoding, tokenizer, chance = packing.byte_pair_encoding(content), Tokenizer.from_str(content), random.Random(3)
     parts = ["a", "b", " ", "  ", "\n", "\t", "'s", "é", "1", ".", "<|endoftext|>", " ", "  \n"]
     for _ in range(500):
         text = "".join(chance.choices(parts, k=chance.randrange(12)))
-        assert np.frombuffer(encode([text])[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(packing.encode([text], encoding)[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 def test_byte_pairs_equal_the_tokenizer(spark, texts, odd):
