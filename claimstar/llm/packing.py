@@ -31,8 +31,8 @@ from claimstar.llm.common import read_documents, tokenizer_file
 
 #: Documents whose remainders are divided together.
 BLOCK = 1024
-#: How byte-level tokenizers split a text before they merge bytes.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level tokenizers split a text before they merge bytes. Blanks are taken 4096 at a time, as the search gives up on longer runs.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,4096}(?!\S)|\s+"
 
 
 def byte_pair_encoding(tokenizer_json: str) -> tiktoken.Encoding:

@@ -220,6 +220,8 @@ def test_encoding_equals_that_of_the_tokenizer():
     for _ in range(500):
         text = "".join(chance.choices(parts, k=chance.randrange(12)))
         assert np.frombuffer(packing.encode([text], encoding)[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    for text in (" " * 1_000_000 + "x", "\n" * 9999, "a" + "\n " * 300_000, "\t" * 4097 + " b"):
+        assert np.frombuffer(packing.encode([text], encoding)[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_byte_pairs_equal_the_tokenizer(spark, texts, odd):
